@@ -15,6 +15,12 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+# English month abbreviations, January first, as written in log times.
+MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
+                       "jul", "aug", "sep", "oct", "nov", "dec")
+# Shape of a log time text: dd/MMM/yyyy:HH:mm:ss.
+_LOG_TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,6 +38,29 @@ def wall_clock_timestamp(text: Column | str, fmt: str = LOG_TIME_FORMAT) -> Colu
     return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr(_EPOCH_NTZ))
 
 
+def log_timestamp(text: Column | str) -> Column:
+    """Read a ``dd/MMM/yyyy:HH:mm:ss`` log time as a wall-clock ``TIMESTAMP_NTZ``.
+
+    The same reading as :func:`wall_clock_timestamp` with the log format
+    (two-digit fields, month abbreviation in any case, NULL for a date or
+    time that does not exist), built from fixed-position fields and
+    ``try_make_timestamp_ntz`` instead of a pattern parser, which is several
+    times cheaper per row.
+    """
+    t = _col(text)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
+
+    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS, start=1)
+                            for x in (F.lit(m), F.lit(i))])
+    month = F.element_at(months, F.lower(F.substring(t, 4, 3)))
+    second = part(19, 2)
+    made = F.try_make_timestamp_ntz(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2),
+                                    second.cast("decimal(8,6)"))
+    return F.when(t.rlike(_LOG_TIME_SHAPE) & (second < 60), made)
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a ``TIMESTAMP_NTZ``."""
     return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), _col(ts))

@@ -7,11 +7,13 @@ input line, and let column pruning drop any field a report does not read.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitas.functions.text import integer_or_null, label_empty, recode
-from civitas.functions.timefmt import wall_clock_timestamp
+from civitas.functions.text import integer_or_null, recode
+from civitas.functions.timefmt import log_timestamp
 
 # Strict Common Log Format grammar, one anchored pattern for the whole line.
 # Groups: 1 host, 2 time text, 3 method, 4 resource, 5 protocol, 6 status, 7 size.
@@ -22,7 +24,11 @@ LENIENT_HOST_PATTERN = r"^(\S+) "
 LENIENT_TIME_PATTERN = r"\[([\w:/]+)\s[\-]\d{4}\]"
 LENIENT_METHOD_PATTERN = r'"(\S+) '
 LENIENT_RESOURCE_PATTERN = r'"\S+ (\S+)'
-LENIENT_PROTOCOL_PATTERN = r'(\S*)" '
+# The protocol is the leftmost token ending in a quote that a space follows.  A
+# match can only start where a token starts, so the search is anchored there
+# with a look-behind; that gives the same match as the bare `(\S*)" ` search
+# without retrying every position inside long tokens.
+LENIENT_PROTOCOL_PATTERN = r'(?<!\S)(\S*)" '
 LENIENT_STATUS_PATTERN = r" (\d{3}) "
 LENIENT_SIZE_PATTERN = r" (\S+)$"
 
@@ -40,7 +46,12 @@ def strict_match(value: Column | str = "value") -> Column:
     return v.rlike(STRICT_LOG_PATTERN)
 
 
-def parse_log_strict(lines: DataFrame, value: str = "value") -> DataFrame:
+# The seven strict-grammar groups joined by single spaces; no group can hold a space.
+_JOINED_GROUPS = "$1 $2 $3 $4 $5 $6 $7"
+_metric_ids = itertools.count(1)
+
+
+def parse_log_strict(lines: DataFrame, value: str = "value", metrics: str | None = None) -> DataFrame:
     """Parse lines with the strict grammar, keeping every line.
 
     The other columns of ``lines`` (for instance the file and line number)
@@ -49,22 +60,37 @@ def parse_log_strict(lines: DataFrame, value: str = "value") -> DataFrame:
     status, size and timestamp.  Protocol ``HTTP/V1.0`` becomes ``HTTP/1.0``.
     A well-formed line whose date does not exist keeps its fields with a
     NULL timestamp.
+
+    Each line is matched once and its groups are cut out by one rewrite of
+    the line, so the regular expression runs twice per line however many
+    fields a report reads.  The match step is observed as named metrics
+    ``metrics`` (lines and failed lines, readable from the query's observed
+    metrics); the observation point also keeps filters on parsed fields
+    from being copied back into the match step.
     """
     v = F.col(value)
-
-    def group(i: int) -> Column:
-        return F.regexp_extract(v, STRICT_LOG_PATTERN, i)
-
     keys = [c for c in lines.columns if c != value]
-    return lines.select(
+    groups = F.when(v.rlike(STRICT_LOG_PATTERN),
+                    F.split(F.regexp_replace(v, STRICT_LOG_PATTERN, _JOINED_GROUPS), " "))
+    matched = lines.select(*keys, groups.alias("__g"))
+    name = metrics or f"strict_log_parse_{next(_metric_ids)}"
+    matched = matched.observe(name, F.count(F.lit(1)).alias("lines"),
+                              F.count_if(F.col("__g").isNull()).alias("failed"))
+    g = F.col("__g")
+    ok = g.isNotNull()
+
+    def field(i: int) -> Column:
+        return g.getItem(i)
+
+    return matched.select(
         *keys,
-        group(1).alias("host"),
-        wall_clock_timestamp(group(2)).alias("timestamp"),
-        label_empty(group(3), UNKNOWN).alias("method"),
-        group(4).alias("resource"),
-        recode(label_empty(group(5), UNKNOWN), PROTOCOL_RECODES).alias("protocol"),
-        group(6).try_cast("int").alias("status"),
-        integer_or_null(group(7), "bigint").alias("size"),
+        F.when(ok, field(0)).otherwise(F.lit("")).alias("host"),
+        F.when(ok, log_timestamp(field(1))).alias("timestamp"),
+        F.when(ok, field(2)).otherwise(F.lit(UNKNOWN)).alias("method"),
+        F.when(ok, field(3)).otherwise(F.lit("")).alias("resource"),
+        F.when(ok, recode(field(4), PROTOCOL_RECODES)).otherwise(F.lit(UNKNOWN)).alias("protocol"),
+        field(5).try_cast("int").alias("status"),
+        integer_or_null(field(6), "bigint").alias("size"),
     )
 
 
@@ -81,7 +107,7 @@ def parse_log_lenient(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.select(
         *keys,
         F.regexp_extract(v, LENIENT_HOST_PATTERN, 1).alias("host"),
-        wall_clock_timestamp(F.regexp_extract(v, LENIENT_TIME_PATTERN, 1)).alias("timestamp"),
+        log_timestamp(F.regexp_extract(v, LENIENT_TIME_PATTERN, 1)).alias("timestamp"),
         F.regexp_extract(v, LENIENT_METHOD_PATTERN, 1).alias("method"),
         F.regexp_extract(v, LENIENT_RESOURCE_PATTERN, 1).alias("resource"),
         F.regexp_extract(v, LENIENT_PROTOCOL_PATTERN, 1).alias("protocol"),

@@ -5,13 +5,16 @@ longer than ``gap`` seconds.  The classic plan orders all of a key's events
 in one window partition, which pins a hot key to a single task.  Here the
 time line is cut into buckets ``gap`` seconds wide:
 
+* events are first folded to one row per (key, second), so repeats and
+  equal times cost nothing further and never split a session;
 * within a bucket at most ``gap`` distinct seconds exist, so ordering a
-  (key, bucket) window partition is bounded work;
-* an event's predecessor closer than ``gap`` lies in its own bucket or is the
-  last event of the previous bucket, found by an equi-join on (key, bucket);
-* session numbers are a two-level running count of session starts: per
-  bucket, and then over the key's buckets, whose number grows with the time
-  span covered, not with the number of events.
+  (key, bucket) window partition is bounded work, and it finds every
+  predecessor except that of the bucket's first event;
+* a per-bucket summary (first and last second, sessions started inside)
+  has one row per key and active bucket - a number that grows with the time
+  span covered, not with the events - and a window over it links each
+  bucket to the last event of the previous active bucket and numbers the
+  sessions with a running count.
 """
 
 from __future__ import annotations
@@ -36,22 +39,28 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
               .withColumn("__b", F.floor(F.col("__e") / F.lit(gap_seconds))))
 
     in_bucket = Window.partitionBy(key, "__b").orderBy("__e")
-    events = events.withColumn("__prev", F.lag("__e").over(in_bucket))
-
-    last_of_bucket = (events.groupBy(key, "__b").agg(F.max("__e").alias("__prev_b"))
-                      .withColumn("__b", F.col("__b") + 1))
-    events = events.join(last_of_bucket, [key, "__b"], "left")
-    prev = F.coalesce(F.col("__prev"), F.col("__prev_b"))
+    prev = F.lag("__e").over(in_bucket)
+    # 1 when the event starts a session after a silence inside its bucket,
+    # NULL for the bucket's first event (decided by the bucket summary).
     events = events.withColumn(
-        "__s", F.when(prev.isNull() | ((F.col("__e") - prev) > gap_seconds), 1).otherwise(0))
+        "__s", F.when(prev.isNull(), F.lit(None)).when((F.col("__e") - prev) > gap_seconds, 1).otherwise(0))
 
-    starts = events.groupBy(key, "__b").agg(F.sum("__s").alias("__bs"))
-    over_buckets = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("__off", F.coalesce(F.sum("__bs").over(over_buckets), F.lit(0)))
-    events = events.join(starts.select(key, "__b", "__off"), [key, "__b"])
+    buckets = events.groupBy(key, "__b").agg(F.min("__e").alias("__first"),
+                                             F.sum("__s").alias("__inner"))
+    buckets = buckets.join(events.groupBy(key, "__b").agg(F.max("__e").alias("__last")), [key, "__b"])
+    over_key = Window.partitionBy(key).orderBy("__b")
+    before = over_key.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("__last").over(over_key)
+    buckets = buckets.withColumn(
+        "__first_starts",
+        F.when(prev_last.isNull() | ((F.col("__first") - prev_last) > gap_seconds), 1).otherwise(0))
+    buckets = buckets.withColumn("__starts", F.col("__first_starts") + F.coalesce(F.col("__inner"), F.lit(0)))
+    buckets = buckets.withColumn("__off", F.coalesce(F.sum("__starts").over(before), F.lit(0)))
 
+    events = events.join(buckets.select(key, "__b", "__off", "__first_starts"), [key, "__b"])
+    flag = F.coalesce(F.col("__s"), F.col("__first_starts"))
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumn("__sid", F.col("__off") + F.sum("__s").over(running))
+    events = events.withColumn("__sid", F.col("__off") + F.sum(flag).over(running))
     return (events.groupBy(key, "__sid")
             .agg(F.min(ts).alias(start), F.max(ts).alias(end), F.sum("__n").alias(count))
             .drop("__sid"))
