@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitas.sources.files import stage
+
 DEFAULT_BLOCK = 1 << 16
 
 
 def late_rows(df: DataFrame, group: str, order: str, ts: str, block: int = DEFAULT_BLOCK,
-              behind: str = "behind_seconds") -> DataFrame:
+              behind: str = "behind_seconds", stage_dir: str | None = None) -> DataFrame:
     """Rows whose ``ts`` is earlier than the latest ``ts`` of any row before
     them (smaller ``order``) in the same ``group``.
 

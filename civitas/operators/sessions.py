@@ -23,20 +23,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.timefmt import epoch_seconds
+from civitas.sources.files import stage
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
                start: str = "session_start", end: str = "session_end",
-               count: str = "requests") -> DataFrame:
+               count: str = "requests", stage_dir: str | None = None) -> DataFrame:
     """One row per session: ``key``, first and last time, number of events.
 
     Events with NULL time are left out.  Equal times never split a session;
-    a silence of exactly ``gap_seconds`` continues it.
+    a silence of exactly ``gap_seconds`` continues it.  With ``stage_dir``
+    the per-second events, which the plan reads twice, are stored there once
+    instead of being recomputed from ``df``.
     """
     events = (df.filter(F.col(ts).isNotNull())
               .groupBy(key, ts).agg(F.count(F.lit(1)).alias("__n"))
               .withColumn("__e", epoch_seconds(ts))
               .withColumn("__b", F.floor(F.col("__e") / F.lit(gap_seconds))))
+    if stage_dir:
+        events = stage(events, f"{stage_dir}/events")
 
     in_bucket = Window.partitionBy(key, "__b").orderBy("__e")
     prev = F.lag("__e").over(in_bucket)
@@ -45,9 +50,8 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     events = events.withColumn(
         "__s", F.when(prev.isNull(), F.lit(None)).when((F.col("__e") - prev) > gap_seconds, 1).otherwise(0))
 
-    buckets = events.groupBy(key, "__b").agg(F.min("__e").alias("__first"),
+    buckets = events.groupBy(key, "__b").agg(F.min("__e").alias("__first"), F.max("__e").alias("__last"),
                                              F.sum("__s").alias("__inner"))
-    buckets = buckets.join(events.groupBy(key, "__b").agg(F.max("__e").alias("__last")), [key, "__b"])
     over_key = Window.partitionBy(key).orderBy("__b")
     before = over_key.rowsBetween(Window.unboundedPreceding, -1)
     prev_last = F.lag("__last").over(over_key)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from civitas.session import checkpoint_root
+from civitas.sources.files import stage
 
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, out: str,
@@ -64,8 +64,8 @@ def _summaries(col: str, k: int):
     return summarize
 
 
-def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, epsilon: float = 0.0005,
-                  out: str = "count_approx") -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, stage_dir: str, support: float = 0.01,
+                  epsilon: float = 0.0005, out: str = "count_approx") -> DataFrame:
     """Values of ``col`` held by at least ``support`` of all rows, with
     estimated counts, from one pass over ``df``.
 
@@ -74,15 +74,14 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, epsilon: float
     ``epsilon * N``.  Reporting values whose estimate reaches
     ``(support - epsilon) * N`` therefore returns every value with at least
     ``support * N`` rows and none with fewer than ``(support - epsilon) * N``.
-    The per-partition summaries are checkpointed to the shared folder so
-    the data is read once.
+    The per-partition summaries are stored once under ``stage_dir``; the
+    total and the merge both read them, so the data is scanned once.
     """
     k = math.ceil(1 / epsilon)
     schema = StructType([StructField(col, StringType()), StructField("count", LongType()),
                          StructField("is_total", BooleanType())])
     summary = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_summaries(col, k), schema)
-    checkpoint_root(df.sparkSession)
-    summary = summary.checkpoint(eager=True)
+    summary = stage(summary, f"{stage_dir}/summaries")
     total = summary.filter(F.col("is_total")).agg(F.sum("count")).scalar()
     merged = (summary.filter(~F.col("is_total")).groupBy(col)
               .agg(F.sum("count").alias(out)))

@@ -10,7 +10,7 @@ from civitas.operators.dedup import first_occurrence
 from civitas.operators.lateness import late_rows
 from civitas.operators.logparse import UNKNOWN
 from civitas.operators.sessions import sessionize
-from civitas.operators.sketches import approx_quantiles_by, heavy_hitters
+from civitas.operators.sketches import heavy_hitters
 from civitas.plans import weblog_reports as reports
 from civitas.plans.weblog_ingest import (ACCESS_LINES, STRICT_REQUESTS_BY_DAY_SQL, STRICT_REQUESTS_SQL,
                                          ingest_strict, strict_requests)
@@ -18,16 +18,21 @@ from civitas.session import run_folder
 from civitas.sources.tables import read_table
 
 SESSION_GAP_SECONDS = 30 * 60
+# percentile_approx accuracy: rank error at most n / 1000, ten times inside
+# the one-percent tolerance of the size report.
+QUANTILE_ACCURACY = 1000
 
 
 def log_host_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each host's visits: runs of requests with no silence over 30 minutes."""
-    return sessionize(strict_requests(spark, tables_dir), "host", "timestamp", SESSION_GAP_SECONDS)
+    return sessionize(strict_requests(spark, tables_dir), "host", "timestamp", SESSION_GAP_SECONDS,
+                      stage_dir=run_folder(spark, "log_host_sessions"))
 
 
 def log_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose time is behind the latest time seen earlier in their file."""
-    return late_rows(strict_requests(spark, tables_dir), "log_file", "line_no", "timestamp")
+    return late_rows(strict_requests(spark, tables_dir), "log_file", "line_no", "timestamp",
+                     stage_dir=run_folder(spark, "log_late_lines"))
 
 
 def log_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,14 +61,15 @@ def log_size_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per day, estimated median and 95th percentile of successful response sizes."""
     req = (reports.with_day(strict_requests(spark, tables_dir))
            .filter((F.col("status") == 200) & F.col("size").isNotNull() & F.col("date").isNotNull()))
-    q = approx_quantiles_by(req, ["date"], "size", [0.5, 0.95], ["p50_size", "p95_size"])
-    n = req.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
-    return n.join(q, "date").select("date", "n", "p50_size", "p95_size")
+    q = F.percentile_approx("size", [0.5, 0.95], QUANTILE_ACCURACY)
+    agg = req.groupBy("date").agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
+    return agg.select("date", "n", F.col("__q")[0].alias("p50_size"), F.col("__q")[1].alias("p95_size"))
 
 
 def log_heavy_hitter_hosts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts sending at least 1% of all requests, with estimated counts, in one pass."""
-    return heavy_hitters(strict_requests(spark, tables_dir), "host", support=0.01, epsilon=0.0005)
+    return heavy_hitters(strict_requests(spark, tables_dir), "host",
+                         run_folder(spark, "log_heavy_hitter_hosts_approx"), support=0.01, epsilon=0.0005)
 
 
 # The nine questions of the traffic-report job: (report, builder, key column, measure).

@@ -13,7 +13,7 @@ from civitas.operators.logparse import (PARSED_FIELDS, STRICT_LOG_PATTERN, parse
                                         parse_log_strict, strict_failures)
 from civitas.operators.reports import count_by
 from civitas.session import run_folder
-from civitas.sources.files import read_parquet_back, write_csv, write_parquet
+from civitas.sources.files import read_parquet_back, stage, write_csv, write_parquet
 from civitas.sources.tables import read_table, spread
 
 ACCESS_LINES = "access_lines"
@@ -55,19 +55,30 @@ def weblog_strict_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_strict(spark, tables_dir, run_folder(spark, "weblog_strict_ingest") + "/requests")
 
 
-def export_lenient_csv(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def export_lenient_csv(spark: SparkSession, tables_dir: str, out: str, stage_dir: str) -> DataFrame:
     """Parse leniently and export the seven fields as comma-separated files
-    with a header row; fails, writing nothing, if ``out`` exists.  Returns
-    the parsed table."""
-    parsed = lenient_requests(spark, tables_dir)
+    with a header row; fails, writing nothing, if ``out`` exists.
+
+    The parsed table is stored once under ``stage_dir``; the export and the
+    returned table both read it, so the log is parsed a single time.
+    """
+    if _exists(spark, out):
+        raise FileExistsError(f"export target already exists: {out}")
+    parsed = stage(lenient_requests(spark, tables_dir), f"{stage_dir}/lenient_requests")
     write_csv(parsed.select(*PARSED_FIELDS), out, header=True, mode="errorifexists")
     return parsed
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def weblog_lenient_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lenient field-by-field parse, exported as CSV with a header row."""
-    return export_lenient_csv(spark, tables_dir,
-                              run_folder(spark, "weblog_lenient_csv_export") + "/requests_csv")
+    base = run_folder(spark, "weblog_lenient_csv_export")
+    return export_lenient_csv(spark, tables_dir, base + "/requests_csv", base)
 
 
 def log_protocol_counts_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,3 +51,14 @@ def read_csv_back(spark: SparkSession, path: str, schema: StructType, header: bo
     """Read written comma-separated files with an explicit schema."""
     return (spark.read.schema(schema).option("header", str(header).lower())
             .option("sep", sep).csv(path))
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored table.
+
+    Used where a plan reads the same intermediate result more than once:
+    the result is computed a single time, later branches read it back, and
+    a lost executor costs a re-read rather than a recomputation.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

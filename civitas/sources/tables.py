@@ -23,12 +23,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 spread_keys: tuple[str, ...] | None = None) -> DataFrame:
     """Read a Parquet table as a stream of the files that land in it.
 
     A table stored as a folder of files is watched as it is.  A table stored
     as one file is watched through its parent folder, filtered to that file
     name.  Files are taken oldest first, so appends arrive in write order.
+    With ``spread_keys``, a table whose files split into fewer tasks than
+    the cluster's default parallelism has each micro-batch hashed on those
+    keys across the cores before per-row work (see :func:`spread`).
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
@@ -37,8 +41,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_single_file(spark, path):
         folder, file_name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", file_name).parquet(folder)
+    else:
+        stream = reader.parquet(path)
+    if spread_keys is not None:
+        target = spark.sparkContext.defaultParallelism
+        if spark.read.parquet(path).rdd.getNumPartitions() < target:
+            stream = stream.repartition(target, *spread_keys)
+    return stream
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:

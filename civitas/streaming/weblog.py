@@ -134,14 +134,14 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
 def weblog_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the log as a stream and append it to the typed request table."""
     out, ck = _folders(spark, "weblog_stream_ingest")
-    stream_ingest(stream_table(spark, tables_dir, ACCESS_LINES), out, ck)
+    stream_ingest(stream_table(spark, tables_dir, ACCESS_LINES, spread_keys=POSITION), out, ck)
     return read_ingested(spark, out)
 
 
 def log_404_per_day_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """404 responses per day, kept current while lines stream in."""
     out, ck = _folders(spark, "log_404_per_day_stream")
-    parsed = parse_log_strict(stream_table(spark, tables_dir, ACCESS_LINES))
+    parsed = parse_log_strict(stream_table(spark, tables_dir, ACCESS_LINES, spread_keys=POSITION))
     hits = parsed.filter(F.col("status") == 404).withColumn("date", day_text("timestamp"))
     stream_counts(hits, ["date"], out, ck, "errors")
     return latest_snapshot(spark, out).select("date", "errors")
@@ -154,7 +154,7 @@ def log_hourly_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     arrives.  The state is one row per hour of the span covered.
     """
     out, ck = _folders(spark, "log_hourly_counts_stream")
-    parsed = parse_log_strict(stream_table(spark, tables_dir, ACCESS_LINES))
+    parsed = parse_log_strict(stream_table(spark, tables_dir, ACCESS_LINES, spread_keys=POSITION))
     timed = parsed.filter(F.col("timestamp").isNotNull())
     hours = timed.select(F.window("timestamp", "1 hour").start.alias("window_start"))
     stream_counts(hours, ["window_start"], out, ck, "requests")
