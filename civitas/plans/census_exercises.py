@@ -9,6 +9,8 @@ one row per exercise: its number, name, rows stored and location.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -51,25 +53,42 @@ def exercise_reports(spark: SparkSession, padron: DataFrame) -> list[tuple[str,
     ]
 
 
-def run_census_exercises(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Run every exercise over the export ``lines``, storing answers under ``out``."""
+def _store_table(spark: SparkSession, number: str, name: str, report: DataFrame, path: str) -> tuple:
+    write_parquet(report, path, mode="overwrite")
+    return number, name, spark.read.parquet(path).count(), path
+
+
+def _store_layout(spark: SparkSession, number: str, name: str, export: DataFrame, path: str,
+                  fmt: str) -> tuple:
+    if fmt == "csv":
+        write_csv(export, path, header=False, mode="overwrite", partition_by=C.NAME_COLUMNS)
+        back = read_csv_back(spark, path, EXPORT_SCHEMA)
+    else:
+        write_parquet(export, path, partition_by=C.NAME_COLUMNS, mode="overwrite")
+        back = read_parquet_back(spark, path, EXPORT_SCHEMA)
+    return number, name, back.count(), path
+
+
+def run_census_exercises(spark: SparkSession, lines: DataFrame, out: str, parallel_jobs: int = 4) -> DataFrame:
+    """Run every exercise over the export ``lines``, storing answers under ``out``.
+
+    The answers are independent Spark jobs over the stored cleaned table, so
+    up to ``parallel_jobs`` of them are submitted at once from driver
+    threads; the cluster runs their tasks side by side.
+    """
     clean_path = f"{out}/padron"
     write_parquet(load_census_lines(lines), clean_path, mode="overwrite")
     padron = spark.read.parquet(clean_path)
-    manifest = []
-    for number, name, report in exercise_reports(spark, padron):
-        path = f"{out}/{number}_{name}"
-        write_parquet(report, path, mode="overwrite")
-        manifest.append((number, name, spark.read.parquet(path).count(), path))
-    # 6.16 and 6.17: the register laid out by district, then neighbourhood.
     export = padron.select(*[f.name for f in EXPORT_SCHEMA.fields])
-    csv_path, parquet_path = f"{out}/6.16_partitioned_csv", f"{out}/6.17_partitioned_parquet"
-    write_csv(export, csv_path, header=False, mode="overwrite", partition_by=C.NAME_COLUMNS)
-    manifest.append(("6.16", "partitioned_csv",
-                     read_csv_back(spark, csv_path, EXPORT_SCHEMA).count(), csv_path))
-    write_parquet(export, parquet_path, partition_by=C.NAME_COLUMNS, mode="overwrite")
-    manifest.append(("6.17", "partitioned_parquet",
-                     read_parquet_back(spark, parquet_path, EXPORT_SCHEMA).count(), parquet_path))
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        futures = [pool.submit(_store_table, spark, number, name, report, f"{out}/{number}_{name}")
+                   for number, name, report in exercise_reports(spark, padron)]
+        # 6.16 and 6.17: the register laid out by district, then neighbourhood.
+        futures.append(pool.submit(_store_layout, spark, "6.16", "partitioned_csv", export,
+                                   f"{out}/6.16_partitioned_csv", "csv"))
+        futures.append(pool.submit(_store_layout, spark, "6.17", "partitioned_parquet", export,
+                                   f"{out}/6.17_partitioned_parquet", "parquet"))
+        manifest = [f.result() for f in futures]
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from civitas.operators import census as C
 from civitas.operators.dedup import count_copies
 from civitas.operators.reports import ranking
-from civitas.sources.tables import read_table
+from civitas.sources.tables import query_view, read_table
 
 CENSUS = "census"
 PADRON_VIEW = "padron"
@@ -45,8 +45,7 @@ COUNT_DISTINCT_BARRIOS_QUERY = f"SELECT COUNT(DISTINCT {B}) AS n_barrios FROM {P
 
 def census_count_distinct_barrios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct neighbourhood names, counted in SQL over the view ``padron``."""
-    trimmed_census(spark, tables_dir).createOrReplaceTempView(PADRON_VIEW)
-    return spark.sql(COUNT_DISTINCT_BARRIOS_QUERY)
+    return query_view(trimmed_census(spark, tables_dir), PADRON_VIEW, COUNT_DISTINCT_BARRIOS_QUERY)
 
 
 def census_district_name_length(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,3 +324,43 @@ FROM (SELECT DISTINCT COD_DISTRITO, COD_BARRIO, trim(DESC_BARRIO, ' ') AS name F
       WHERE DESC_BARRIO IS NOT NULL) s
 GROUP BY COD_DISTRITO, COD_BARRIO HAVING count(*) >= 2
 """
+
+
+# ---------------------------------------------------------------------------
+# Further register views.
+
+def census_shared_barrio_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbourhood names (trimmed) used in more than one district, with the
+    districts sorted; these are the names that a join on the name alone fans
+    out."""
+    t = trimmed_census(spark, tables_dir).filter(F.col(B).isNotNull())
+    pairs = t.select(B, D).distinct()
+    grouped = pairs.groupBy(B).agg(F.count(F.lit(1)).alias("n_districts"),
+                                   F.array_sort(F.collect_list(D)).alias("districts"))
+    return grouped.filter(F.col("n_districts") >= 2)
+
+
+def census_sex_ratio_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Men, women and men per 100 women per district, nationalities pooled
+    (NULL ratio when a district has no women counted)."""
+    t = trimmed_census(spark, tables_dir)
+    men = C.residents(["ESPANOLESHOMBRES", "EXTRANJEROSHOMBRES"]).alias("men")
+    women = C.residents(["ESPANOLESMUJERES", "EXTRANJEROSMUJERES"]).alias("women")
+    g = t.groupBy(D).agg(men, women)
+    return g.withColumn("men_per_100_women",
+                        F.when(F.col("women") != 0, F.col("men") * 100.0 / F.col("women")))
+
+
+SHARED_BARRIO_NAMES_SQL = f"""
+SELECT DESC_BARRIO, count(*) AS n_districts, list_sort(list(DESC_DISTRITO)) AS districts
+FROM (SELECT DISTINCT DESC_BARRIO, DESC_DISTRITO FROM {_T} WHERE DESC_BARRIO IS NOT NULL) p
+GROUP BY DESC_BARRIO HAVING count(*) >= 2
+"""
+
+SEX_RATIO_BY_DISTRICT_SQL = f"""
+SELECT DESC_DISTRITO, men, women, CASE WHEN women <> 0 THEN men * 100.0 / women END AS men_per_100_women
+FROM (SELECT DESC_DISTRITO,
+             CAST(sum(coalesce(ESPANOLESHOMBRES, 0) + coalesce(EXTRANJEROSHOMBRES, 0)) AS BIGINT) AS men,
+             CAST(sum(coalesce(ESPANOLESMUJERES, 0) + coalesce(EXTRANJEROSMUJERES, 0)) AS BIGINT) AS women
+      FROM {_T} GROUP BY DESC_DISTRITO) g
+"""

@@ -222,3 +222,46 @@ SELECT date, CAST(rank AS INTEGER) AS rank, resource, requests FROM (
         GROUP BY date, resource) c) t
 WHERE rank <= 5
 """
+
+
+# ---------------------------------------------------------------------------
+# Further traffic views.
+
+def log_resource_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources requested under more than one letter case (``/Index.html``
+    and ``/index.html``), with their spellings and requests, for cleaning
+    URL reports.  Spellings are counted first, so only distinct spellings
+    are gathered per lower-cased resource."""
+    req = strict_requests(spark, tables_dir).filter(F.col("protocol") != "Unknown")
+    spellings = count_by(req, "resource", out="__n").withColumn("folded", F.lower("resource"))
+    grouped = spellings.groupBy("folded").agg(
+        F.count(F.lit(1)).alias("n_spellings"), F.sum("__n").alias("requests"),
+        F.array_sort(F.collect_list("resource")).alias("spellings"))
+    return grouped.filter(F.col("n_spellings") >= 2)
+
+
+def log_error_rates_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wall-clock hour of day (all days pooled): requests and the share
+    answered with a client (4xx) or server (5xx) error."""
+    req = strict_requests(spark, tables_dir).withColumn("hour", hour_of("timestamp"))
+    req = req.filter(F.col("hour").isNotNull())
+    n = F.count(F.lit(1))
+    return req.groupBy("hour").agg(
+        n.alias("requests"),
+        (F.sum(F.when(F.col("status").between(400, 499), 1).otherwise(0)) / n).alias("client_error_share"),
+        (F.sum(F.when(F.col("status").between(500, 599), 1).otherwise(0)) / n).alias("server_error_share"))
+
+
+RESOURCE_SPELLINGS_SQL = f"""
+SELECT lower(resource) AS folded, count(*) AS n_spellings, CAST(sum(n) AS BIGINT) AS requests,
+       list_sort(list(resource)) AS spellings
+FROM (SELECT resource, count(*) AS n FROM {_R} WHERE protocol <> 'Unknown' GROUP BY resource) s
+GROUP BY lower(resource) HAVING count(*) >= 2
+"""
+
+ERROR_RATES_BY_HOUR_SQL = f"""
+SELECT CAST(hour(timestamp) AS INTEGER) AS hour, count(*) AS requests,
+  sum(CASE WHEN status BETWEEN 400 AND 499 THEN 1 ELSE 0 END) / count(*) AS client_error_share,
+  sum(CASE WHEN status BETWEEN 500 AND 599 THEN 1 ELSE 0 END) / count(*) AS server_error_share
+FROM {_R} WHERE timestamp IS NOT NULL GROUP BY 1
+"""

@@ -73,3 +73,9 @@ def spread(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` as the session view ``name`` and run ``sql`` on it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)

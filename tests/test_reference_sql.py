@@ -80,6 +80,10 @@ CASES = {
     "census_sections_per_barrio": (CR.census_sections_per_barrio, CR.SECTIONS_PER_BARRIO_SQL, False),
     "census_median_age_by_district": (CR.census_median_age_by_district, CR.MEDIAN_AGE_BY_DISTRICT_SQL, False),
     "census_name_variants": (CR.census_name_variants, CR.NAME_VARIANTS_SQL, False),
+    "census_shared_barrio_names": (CR.census_shared_barrio_names, CR.SHARED_BARRIO_NAMES_SQL, False),
+    "census_sex_ratio_by_district": (CR.census_sex_ratio_by_district, CR.SEX_RATIO_BY_DISTRICT_SQL, False),
+    "log_resource_spellings": (WR.log_resource_spellings, WR.RESOURCE_SPELLINGS_SQL, False),
+    "log_error_rates_by_hour": (WR.log_error_rates_by_hour, WR.ERROR_RATES_BY_HOUR_SQL, False),
 }
 
 DATASETS = ("sf0.01", "odd")
