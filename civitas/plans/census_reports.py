@@ -260,8 +260,8 @@ PIVOT_WOMEN_BY_AGE_SQL = _PIVOT + " ORDER BY COD_EDAD_INT NULLS FIRST"
 
 def _share(c: str) -> str:
     total = "(BARAJAS + CENTRO + RETIRO)"
-    return (f"CASE WHEN {total} <> 0 THEN CAST(floor((2 * {c} * 10000 + {total}) / (2 * {total})) "
-            f"AS BIGINT) / 100.0 END")
+    return (f"CASE WHEN {total} <> 0 THEN CAST((2 * {c} * 10000 + {total}) // (2 * {total}) AS BIGINT) "
+            f"/ 100.0 END")
 
 
 WOMEN_SHARES_BY_AGE_SQL = f"""
