@@ -48,6 +48,10 @@ def strict_match(value: Column | str = "value") -> Column:
 
 # The seven strict-grammar groups joined by single spaces; no group can hold a space.
 _JOINED_GROUPS = "$1 $2 $3 $4 $5 $6 $7"
+# The strict grammar, or else the whole line: a line that fails the grammar is
+# rewritten with seven empty groups, so one regular-expression run both tests
+# the line and cuts out its fields (a matched host is never empty).
+_STRICT_OR_WHOLE_LINE = f"(?s)(?:{STRICT_LOG_PATTERN})|^.*$"
 _metric_ids = itertools.count(1)
 
 
@@ -61,18 +65,17 @@ def parse_log_strict(lines: DataFrame, value: str = "value", metrics: str | None
     A well-formed line whose date does not exist keeps its fields with a
     NULL timestamp.
 
-    Each line is matched once and its groups are cut out by one rewrite of
-    the line, so the regular expression runs twice per line however many
-    fields a report reads.  The match step is observed as named metrics
+    Each line is matched once: a single rewrite of the line both tests the
+    grammar and cuts out the groups, however many fields a report reads.  The match step is observed as named metrics
     ``metrics`` (lines and failed lines, readable from the query's observed
     metrics); the observation point also keeps filters on parsed fields
     from being copied back into the match step.
     """
     v = F.col(value)
     keys = [c for c in lines.columns if c != value]
-    groups = F.when(v.rlike(STRICT_LOG_PATTERN),
-                    F.split(F.regexp_replace(v, STRICT_LOG_PATTERN, _JOINED_GROUPS), " "))
-    matched = lines.select(*keys, groups.alias("__g"))
+    cut = F.split(F.regexp_replace(v, _STRICT_OR_WHOLE_LINE, _JOINED_GROUPS), " ")
+    matched = lines.select(*keys, cut.alias("__c"))
+    matched = matched.select(*keys, F.when(F.col("__c")[0] != "", F.col("__c")).alias("__g"))
     name = metrics or f"strict_log_parse_{next(_metric_ids)}"
     matched = matched.observe(name, F.count(F.lit(1)).alias("lines"),
                               F.count_if(F.col("__g").isNull()).alias("failed"))
