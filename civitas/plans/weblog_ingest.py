@@ -89,9 +89,14 @@ def log_protocol_counts_lenient(spark: SparkSession, tables_dir: str) -> DataFra
 def export_by_day(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Store the strict request table as Parquet with one folder per request
     day (``date=yyyy-MM-dd``), replacing earlier contents, and read it back.
-    Reports that filter on ``date`` then read only the matching folders."""
+    Reports that filter on ``date`` then read only the matching folders.
+
+    Log lines are written in time order, so each task already holds one or
+    two days and no rebalancing shuffle is spent before the write; late lines
+    and the NULL day add a few small files per task at most.
+    """
     parsed = strict_requests(spark, tables_dir).withColumn("date", day_text("timestamp"))
-    write_parquet(parsed, out, partition_by=["date"], mode="overwrite")
+    write_parquet(parsed, out, partition_by=["date"], mode="overwrite", rebalance=False)
     return read_parquet_back(spark, out, REQUEST_BY_DAY_SCHEMA)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    return df.hint("rebalance", *partition_by) if partition_by else df
+def _rebalanced(df: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> DataFrame:
+    return df.hint("rebalance", *partition_by) if partition_by and rebalance else df
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
@@ -29,9 +29,15 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  mode: str = "overwrite") -> None:
-    """Write Parquet, optionally one folder per value of ``partition_by``."""
-    writer = _rebalanced(df, partition_by).write.mode(mode)
+                  mode: str = "overwrite", rebalance: bool = True) -> None:
+    """Write Parquet, optionally one folder per value of ``partition_by``.
+
+    ``rebalance=False`` skips the rebalancing shuffle; use it when the input
+    is already clustered by the partition columns (log lines arrive in time
+    order, so each task holds one or two days) and a full shuffle would cost
+    more than the files it saves.
+    """
+    writer = _rebalanced(df, partition_by, rebalance).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

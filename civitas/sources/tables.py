@@ -32,7 +32,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     name.  Files are taken oldest first, so appends arrive in write order.
     With ``spread_keys``, a table whose files split into fewer tasks than
     the cluster's default parallelism has each micro-batch hashed on those
-    keys across the cores before per-row work (see :func:`spread`).
+    keys across the cores before per-row work.
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
