@@ -1,8 +1,10 @@
 """Access-log structuring: raw lines to the typed request table.
 
-Both parsers are single ``select`` projections of built-in ``regexp_extract``
-calls, so they run map-side inside code generation, keep one output row per
-input line, and let column pruning drop any field a report does not read.
+Both parsers are projections of built-in regular-expression functions, so
+they run map-side inside code generation, keep one output row per input
+line, and let column pruning drop any field a report does not read.  The
+strict parser matches each line once and cuts all seven fields from that
+one match; the lenient parser runs one independent search per field.
 """
 
 from __future__ import annotations
@@ -66,10 +68,11 @@ def parse_log_strict(lines: DataFrame, value: str = "value", metrics: str | None
     NULL timestamp.
 
     Each line is matched once: a single rewrite of the line both tests the
-    grammar and cuts out the groups, however many fields a report reads.  The match step is observed as named metrics
-    ``metrics`` (lines and failed lines, readable from the query's observed
-    metrics); the observation point also keeps filters on parsed fields
-    from being copied back into the match step.
+    grammar and cuts out the groups, however many fields a report reads.
+    The match step is observed as named metrics ``metrics`` (lines and
+    failed lines, readable from the query's observed metrics); the
+    observation point also keeps filters on parsed fields from being copied
+    back into the match step.
     """
     v = F.col(value)
     keys = [c for c in lines.columns if c != value]

@@ -1,7 +1,7 @@
 """Approximate summaries for very large logs.
 
-* ``approx_distinct_by``: HyperLogLog++ distinct counts (JVM aggregate).
-* ``approx_quantiles_by``: Greenwald-Khanna style ``percentile_approx``.
+* ``approx_distinct``: HyperLogLog++ distinct counts (JVM aggregate).
+* ``approx_quantiles``: ``percentile_approx`` quantile digests (JVM aggregate).
 * ``heavy_hitters``: Misra-Gries summaries built per partition in one pass,
   merged by key with a shuffle of at most ``ceil(1/epsilon)`` rows per
   partition, so the cost does not grow with the number of distinct keys.
@@ -13,27 +13,27 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from civitas.sources.files import stage
 
 
-def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, out: str,
-                       rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct values of ``col`` per group (relative error ``rsd``)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias(out))
+def approx_distinct(col: str, rsd: float = 0.01) -> Column:
+    """Aggregate: estimated distinct values of ``col`` (HyperLogLog++).
+
+    The relative standard error is ``rsd``; 0.01 keeps a 5% error bound five
+    standard errors away.  Each task ships one fixed-size sketch per group.
+    """
+    return F.approx_count_distinct(col, rsd)
 
 
-def approx_quantiles_by(df: DataFrame, keys: Sequence[str], col: str,
-                        quantiles: Sequence[float], names: Sequence[str],
-                        accuracy: int = 10000) -> DataFrame:
-    """Estimated quantiles of ``col`` per group; each answer is a value that
-    occurs in the group, at a rank within ``n / accuracy`` of the target."""
-    q = F.percentile_approx(col, list(quantiles), accuracy)
-    agg = df.groupBy(*keys).agg(q.alias("__q"))
-    return agg.select(*keys, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
+def approx_quantiles(col: str, quantiles: Sequence[float], accuracy: int = 1000) -> Column:
+    """Aggregate: estimated quantiles of ``col`` as an array.  Each answer is
+    a value that occurs in the group, at a rank within ``n / accuracy`` of
+    its target; partial digests are merged, so no group is sorted whole."""
+    return F.percentile_approx(col, list(quantiles), accuracy)
 
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:

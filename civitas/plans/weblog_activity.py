@@ -10,7 +10,7 @@ from civitas.operators.dedup import first_occurrence
 from civitas.operators.lateness import late_rows
 from civitas.operators.logparse import UNKNOWN
 from civitas.operators.sessions import sessionize
-from civitas.operators.sketches import heavy_hitters
+from civitas.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from civitas.plans import weblog_reports as reports
 from civitas.plans.weblog_ingest import (ACCESS_LINES, STRICT_REQUESTS_BY_DAY_SQL, STRICT_REQUESTS_SQL,
                                          ingest_strict, strict_requests)
@@ -54,14 +54,14 @@ def log_distinct_hosts_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     """Requests and estimated distinct hosts per day (HyperLogLog++, 1% rsd)."""
     req = reports.with_day(strict_requests(spark, tables_dir))
     return req.groupBy("date").agg(F.count(F.lit(1)).alias("requests"),
-                                   F.approx_count_distinct("host", 0.01).alias("hosts_approx"))
+                                   approx_distinct("host", 0.01).alias("hosts_approx"))
 
 
 def log_size_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, estimated median and 95th percentile of successful response sizes."""
     req = (reports.with_day(strict_requests(spark, tables_dir))
            .filter((F.col("status") == 200) & F.col("size").isNotNull() & F.col("date").isNotNull()))
-    q = F.percentile_approx("size", [0.5, 0.95], QUANTILE_ACCURACY)
+    q = approx_quantiles("size", [0.5, 0.95], QUANTILE_ACCURACY)
     agg = req.groupBy("date").agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
     return agg.select("date", "n", F.col("__q")[0].alias("p50_size"), F.col("__q")[1].alias("p95_size"))
 
