@@ -10,14 +10,15 @@
 * ``stream_dedup``: pass each distinct line on once, located at its first
   occurrence.  Per-line state (first and last position seen) lives in the
   state store; a micro-batch emits the lines whose first position is newer
-  than everything seen by earlier batches.
+  than everything seen by earlier batches, and records its own largest
+  position (a one-row progress file per batch).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.functions.timefmt import day_text
@@ -72,35 +73,34 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return snaps.filter(F.col("batch") == newest).drop("batch")
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder this job wrote earlier in the same batch."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+_PROGRESS_SCHEMA = "last struct<log_file: string, line_no: bigint>"
 
 
 def _dedup_writer(out: str) -> Callable[[DataFrame, int], None]:
-    rows, progress, staging = f"{out}/rows", f"{out}/progress", f"{out}/staging"
+    rows, progress = f"{out}/rows", f"{out}/progress"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Materialize the batch's state changes once; both outputs read them.
-        staged = f"{staging}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
-        touched = spark.read.parquet(staged)
         high = None
         if batch_id > 0:
             prior = spark.read.parquet(progress).filter(F.col("batch") < batch_id)
             high = prior.agg(F.max("last")).collect()[0][0]
-        fresh = touched
+        # One job writes the new lines and, through an observation of every
+        # changed line, learns the largest position of this batch.
+        seen = Observation(f"dedup_batch_{batch_id}")
+        changed = batch.observe(seen, F.max("last").alias("last"))
+        fresh = changed
         if high is not None:
-            fresh = touched.filter(F.col("first") > F.struct(F.lit(high[0]).alias(POSITION[0]),
+            fresh = changed.filter(F.col("first") > F.struct(F.lit(high[0]).alias(POSITION[0]),
                                                                F.lit(high[1]).alias(POSITION[1])))
         (fresh.select("value", *[F.col("first")[c].alias(c) for c in POSITION])
          .write.mode("overwrite").parquet(f"{rows}/batch={batch_id}"))
-        touched.agg(F.max("last").alias("last")).write.mode("overwrite").parquet(
+        last = seen.get.get("last")
+        if last is None and high is not None:
+            last = high
+        mark = [((last[0], last[1]),)] if last is not None else [(None,)]
+        spark.createDataFrame(mark, _PROGRESS_SCHEMA).write.mode("overwrite").parquet(
             f"{progress}/batch={batch_id}")
-        _delete_own_folder(spark, staged)
     return write
 
 
