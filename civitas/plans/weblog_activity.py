@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civitas.operators.dedup import first_occurrence
 from civitas.operators.lateness import late_rows
 from civitas.operators.logparse import UNKNOWN
+from civitas.operators.reports import ranking
 from civitas.operators.sessions import sessionize
 from civitas.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from civitas.plans import weblog_reports as reports
@@ -90,20 +91,21 @@ def traffic_reports(requests: DataFrame) -> DataFrame:
     """The nine traffic reports as one long table: ``report, rank, key, value``.
 
     ``rank`` follows each report's own order (measure descending, key
-    ascending); the protocol report, which has no order of its own, is
-    ranked the same way.
+    ascending on the key's own type, NULL last); the protocol report, which
+    has no order of its own, is ranked the same way.  Every report is a
+    small aggregate, so numbering its rows in one window partition is cheap.
     """
     parts = []
     for name, build, key, measure in TRAFFIC_REPORTS:
-        rep = build(requests)
-        parts.append(rep.select(F.lit(name).alias("report"),
+        rep = build(requests).withColumn("report", F.lit(name))
+        order = Window.partitionBy("report").orderBy(*ranking([measure], [key]))
+        parts.append(rep.select("report", F.row_number().over(order).cast("int").alias("rank"),
                                 F.col(key).cast("string").alias("key"),
                                 F.col(measure).cast("bigint").alias("value")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    w = Window.partitionBy("report").orderBy(F.col("value").desc_nulls_last(), F.col("key").asc_nulls_last())
-    return out.withColumn("rank", F.row_number().over(w).cast("int")).select("report", "rank", "key", "value")
+    return out
 
 
 def weblog_traffic_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
