@@ -138,7 +138,7 @@ def census_partitioned_csv_export(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected results as DuckDB SQL over the raw tables, used by the tests.
 
 _NUM = r"^ *[+-]?[0-9]+ *$"
 

@@ -208,7 +208,7 @@ def census_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected results as DuckDB SQL over the raw tables, used by the tests.
 
 TRIMMED_CENSUS_SQL = """
 SELECT COD_DISTRITO, trim(DESC_DISTRITO, ' ') AS DESC_DISTRITO, COD_BARRIO,

@@ -117,7 +117,7 @@ def weblog_traffic_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected results as DuckDB SQL over the raw tables, used by the tests.
 
 _R = f"({STRICT_REQUESTS_SQL}) r"
 _RD = f"({STRICT_REQUESTS_BY_DAY_SQL}) r"

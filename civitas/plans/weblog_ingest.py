@@ -112,7 +112,7 @@ def log_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected results as DuckDB SQL over the raw tables, used by the tests.
 
 _P = STRICT_LOG_PATTERN
 

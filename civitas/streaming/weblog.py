@@ -169,7 +169,7 @@ def log_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected results as DuckDB SQL over the raw tables, used by the tests.
 
 HOURLY_COUNTS_SQL = f"""
 SELECT date_trunc('hour', timestamp) AS window_start, count(*) AS requests

@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test tables, and DuckDB
-views over the same Parquet files for reference SQL."""
+views over the same Parquet files for the expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables.
+"""Each job against its DuckDB SQL, run by DuckDB over the same tables.
 
 Runs on the mid-size tables and on the small table copy that carries NULLs,
-repeated rows and repeated keys.  Jobs whose reference SQL orders its rows
+repeated rows and repeated keys.  Jobs whose SQL orders its rows
 are also compared in order.
 """
 
@@ -20,7 +20,7 @@ from civitas.streaming import weblog as WS
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 
-# (job, reference SQL, compare in order)
+# (job, DuckDB SQL, compare in order)
 CASES = {
     "weblog_strict_ingest": (WI.weblog_strict_ingest, WI.STRICT_REQUESTS_SQL, False),
     "weblog_lenient_csv_export": (WI.weblog_lenient_csv_export, WI.LENIENT_REQUESTS_SQL, False),
@@ -91,7 +91,7 @@ DATASETS = ("sf0.01", "odd")
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, dataset):
+def test_job_matches_duckdb_sql(spark, name, dataset):
     job, sql, ordered = CASES[name]
     tables_dir = os.path.join(data_root(), dataset)
     con = duck_for(tables_dir)
