@@ -1,5 +1,8 @@
 """Sessions, late lines, duplicates and sketches against brute-force answers
-computed in plain Python on rows the tests build."""
+computed in plain Python on rows the tests build.
+
+The hosts, times and log rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 
