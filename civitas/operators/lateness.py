@@ -25,14 +25,20 @@ def late_rows(df: DataFrame, group: str, order: str, ts: str, block: int = DEFAU
 
     Returns ``group, order, ts`` and ``behind``, the whole seconds the row is
     behind that clock.  NULL times are never late and do not move the clock.
+    With ``stage_dir`` the three columns, which the plan reads twice (rows
+    and block maxima), are stored there once instead of being recomputed
+    from ``df``.
     """
     rows = (df.select(group, order, ts)
             .withColumn("__blk", F.floor(F.col(order) / F.lit(block))))
+    if stage_dir:
+        rows = stage(rows, f"{stage_dir}/rows")
+    blocks = rows.groupBy(group, "__blk").agg(F.max(ts).alias("__bmax"))
+
     earlier_in_block = (Window.partitionBy(group, "__blk").orderBy(order)
                         .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("__clock_in", F.max(ts).over(earlier_in_block))
 
-    blocks = rows.groupBy(group, "__blk").agg(F.max(ts).alias("__bmax"))
     earlier_blocks = (Window.partitionBy(group).orderBy("__blk")
                       .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.withColumn("__clock_before", F.max("__bmax").over(earlier_blocks))
