@@ -70,11 +70,18 @@ def spread(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None
     enough splits and are left alone, so no shuffle is added at scale.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if not under_split(df, target):
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
+def under_split(df: DataFrame, min_partitions: int | None = None) -> bool:
+    """True when scanning ``df`` yields fewer tasks than the cluster's
+    default parallelism (so :func:`spread` would re-hash its rows)."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.rdd.getNumPartitions() < target
+
+
 def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     """Register ``df`` as the session view ``name`` and run ``sql`` on it."""
     df.createOrReplaceTempView(name)
