@@ -9,10 +9,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def repartition_by_keys(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+def repartition_by_keys(df: DataFrame, keys: Sequence[str], partitions: int | None = None,
+                        split_skew: bool = False) -> DataFrame:
     """Hash-partition rows by ``keys`` (contents unchanged).  Worth it only
     when several later steps group or join on the same keys, or before a
-    write partitioned by them."""
+    write partitioned by them.
+
+    ``split_skew=True`` asks adaptive execution to rebalance instead: rows
+    still go by the keys, but a hot key is split over several partitions and
+    small partitions are merged, which suits a write; later steps then do
+    not rely on the partitioning.
+    """
+    if split_skew:
+        return df.hint("rebalance", *keys)
     return df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from civitas.operators import census as C
+from civitas.operators.layout import repartition_by_keys
 from civitas.operators.reports import ranking
 from civitas.plans import census_reports as R
 from civitas.plans.census_load import EXPORT_SCHEMA, load_census_lines
@@ -43,7 +44,7 @@ def exercise_reports(spark: SparkSession, padron: DataFrame) -> list[tuple[str,
         ("6.5", "district_name_length", with_length.select(D, "longitud")),
         ("6.6", "constant_column", with_five),
         ("6.7", "drop_column", with_five.drop("VALOR_5")),
-        ("6.8", "repartitioned", padron.repartition(D, B)),
+        ("6.8", "repartitioned", repartition_by_keys(padron, [D, B], split_skew=True)),
         ("6.10", "population_totals", totals),
         ("6.12", "group_subtotal", C.sum_by(padron, [B, D], "ESPANOLESHOMBRES")),
         ("6.12", "join_by_name", C.join_group_total(padron, [B, D], "ESPANOLESHOMBRES", on=[B])),
