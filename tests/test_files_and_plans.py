@@ -112,3 +112,19 @@ def test_parse_counts_are_observed(spark):
     parsed = parse_log_strict(lines, metrics="test_parse_metrics")
     parsed.collect()
     assert parsed.count() == 2
+
+
+def test_group_total_avoids_window_partitions(spark):
+    from civitas.operators import census as C
+    rows = [("A", "x", 1), ("A", "x", 2), ("B", None, 5)]
+    df = spark.createDataFrame(rows, "DESC_DISTRITO string, DESC_BARRIO string, ESPANOLESHOMBRES int")
+    joined = C.with_group_total(df, ["DESC_BARRIO", "DESC_DISTRITO"], "ESPANOLESHOMBRES")
+    windowed = C.with_group_total(df, ["DESC_BARRIO", "DESC_DISTRITO"], "ESPANOLESHOMBRES", method="window")
+    assert "Window" not in _plan(joined) and "HashAggregate" in _plan(joined)
+    assert "Window" in _plan(windowed)
+
+
+def test_sessions_order_only_bounded_partitions(spark):
+    plan = _plan(WA.log_host_sessions(spark, _tables()))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("__b" in line for line in windows)
