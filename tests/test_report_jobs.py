@@ -36,3 +36,19 @@ def test_exercise_manifest_counts_match_single_jobs(spark, scratch_dir):
     assert manifest[("6.4", "count_distinct_barrios")] == 1
     assert manifest[("6.14", "pivot_women_by_age")] == CR.women_by_age(loaded).count()
     assert len(manifest) == 14
+
+
+def test_pivot_all_districts_matches_grouped_sums(spark):
+    from pyspark.sql import functions as F
+    tables = os.path.join(data_root(), "odd")
+    table = CR.census_pivot_all_districts(spark, tables)
+    trimmed = CR.trimmed_census(spark, tables)
+    districts = sorted(r[0] for r in trimmed.select("DESC_DISTRITO").distinct().collect())
+    assert table.columns == ["COD_EDAD_INT"] + districts
+    cells = {(r.COD_EDAD_INT, r.DESC_DISTRITO): r.s for r in
+             trimmed.groupBy("COD_EDAD_INT", "DESC_DISTRITO").agg(F.sum("ESPANOLESMUJERES").alias("s")).collect()}
+    rows = table.collect()
+    assert [r.COD_EDAD_INT for r in rows] == sorted({a for a, _ in cells}, key=lambda a: (a is not None, a))
+    for r in rows:
+        for d in districts:
+            assert r[d] == cells.get((r.COD_EDAD_INT, d))
