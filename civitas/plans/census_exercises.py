@@ -21,7 +21,7 @@ from civitas.operators.reports import ranking
 from civitas.plans import census_reports as R
 from civitas.plans.census_load import EXPORT_SCHEMA, load_census_lines
 from civitas.session import run_folder
-from civitas.sources.files import read_csv_back, read_parquet_back, write_csv, write_parquet
+from civitas.sources.files import layout_for, read_csv_back, read_parquet_back, write_csv, write_parquet
 from civitas.sources.tables import read_table
 
 MANIFEST_SCHEMA = StructType([StructField("exercise", StringType()), StructField("report", StringType()),
@@ -60,12 +60,12 @@ def _store_table(spark: SparkSession, number: str, name: str, report: DataFrame,
 
 
 def _store_layout(spark: SparkSession, number: str, name: str, export: DataFrame, path: str,
-                  fmt: str) -> tuple:
+                  fmt: str, layout: str) -> tuple:
     if fmt == "csv":
-        write_csv(export, path, header=False, mode="overwrite", partition_by=C.NAME_COLUMNS)
+        write_csv(export, path, header=False, mode="overwrite", partition_by=C.NAME_COLUMNS, layout=layout)
         back = read_csv_back(spark, path, EXPORT_SCHEMA)
     else:
-        write_parquet(export, path, partition_by=C.NAME_COLUMNS, mode="overwrite")
+        write_parquet(export, path, partition_by=C.NAME_COLUMNS, mode="overwrite", layout=layout)
         back = read_parquet_back(spark, path, EXPORT_SCHEMA)
     return number, name, back.count(), path
 
@@ -81,14 +81,15 @@ def run_census_exercises(spark: SparkSession, lines: DataFrame, out: str, parall
     write_parquet(load_census_lines(lines), clean_path, mode="overwrite")
     padron = spark.read.parquet(clean_path)
     export = padron.select(*[f.name for f in EXPORT_SCHEMA.fields])
+    layout = layout_for(padron)
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         futures = [pool.submit(_store_table, spark, number, name, report, f"{out}/{number}_{name}")
                    for number, name, report in exercise_reports(spark, padron)]
         # 6.16 and 6.17: the register laid out by district, then neighbourhood.
         futures.append(pool.submit(_store_layout, spark, "6.16", "partitioned_csv", export,
-                                   f"{out}/6.16_partitioned_csv", "csv"))
+                                   f"{out}/6.16_partitioned_csv", "csv", layout))
         futures.append(pool.submit(_store_layout, spark, "6.17", "partitioned_parquet", export,
-                                   f"{out}/6.17_partitioned_parquet", "parquet"))
+                                   f"{out}/6.17_partitioned_parquet", "parquet", layout))
         manifest = [f.result() for f in futures]
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 

@@ -99,7 +99,8 @@ def export_by_day(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """
     parsed = strict_requests(spark, tables_dir).withColumn("date", day_text("timestamp"))
     mixed = under_split(read_table(spark, tables_dir, ACCESS_LINES))
-    write_parquet(parsed, out, partition_by=["date"], mode="overwrite", rebalance=mixed)
+    write_parquet(parsed, out, partition_by=["date"], mode="overwrite",
+                  layout="rebalance" if mixed else "none")
     return read_parquet_back(spark, out, REQUEST_BY_DAY_SCHEMA)
 
 
