@@ -29,7 +29,8 @@ from civitas.sources.files import stage
 
 COUNTER_BITS = 21
 COUNTERS_PER_ROW = 512
-MOST_SHARED = 6  # prefix n-grams that documents with many candidates must share
+# Prefix n-grams that two documents must share: at least, and with many candidates.
+LEAST_SHARED, MOST_SHARED = 3, 8
 BLOCK_DOCS = 512  # documents compared with as many others in one task
 CHARS_AT_ONCE = 1_000_000
 COLUMNS_AT_ONCE = 8192
@@ -155,7 +156,7 @@ class Prefixes:
         needed = -(-self.percent * len(own) // 100)  # shared with any document it links with
         length = len(own) - needed + 1
         cost = np.maximum(often[order[:length]] - self.usual, 0).sum() / length
-        shared = min(MOST_SHARED, needed, 1 + int(np.log2(1 + cost)))
+        shared = min(MOST_SHARED, needed, LEAST_SHARED + int(np.log2(1 + cost)))
         return own[order], length + shared - 1, shared
 
 
@@ -183,19 +184,23 @@ def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def linked(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> np.ndarray:
-    """Which documents of ``left`` link with which of ``right``.  Both have
-    ``grams`` (the ordered set as bytes), ``prefix`` and ``shared``."""
+def _candidates(left: pd.DataFrame, right: pd.DataFrame, prefixes: list[list[np.ndarray]], percent: int) -> np.ndarray:
+    """Which documents share enough prefix n-grams and are of like size."""
+    found = _common(*prefixes) >= np.minimum.outer(left["shared"].to_numpy(), right["shared"].to_numpy())
+    sizes = left["n_shingles"].to_numpy(), right["n_shingles"].to_numpy()
+    return found & (100 * np.minimum.outer(*sizes) >= percent * np.maximum.outer(*sizes))
+
+
+def _links(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> np.ndarray:
+    """Which candidates link, by their whole sets in ``grams``."""
     sets = [[np.frombuffer(g, dtype=np.uint64) for g in side["grams"]] for side in (left, right)]
-    sizes = [np.array([len(s) for s in side]) for side in sets]
-    prefixes = [[s[:n] for s, n in zip(side, rows["prefix"])] for side, rows in zip(sets, (left, right))]
-    found = (_common(*prefixes) >= np.minimum.outer(left["shared"].to_numpy(), right["shared"].to_numpy()))
-    found &= 100 * np.minimum.outer(*sizes) >= percent * np.maximum.outer(*sizes)
+    prefixes = [[s[:n] for s, n in zip(own, side["prefix"])] for own, side in zip(sets, (left, right))]
+    found = _candidates(left, right, prefixes, percent)
     rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
     if len(rows):
         common = _common([sets[0][i] for i in rows], [sets[1][i] for i in columns])
-        union = np.add.outer(sizes[0][rows], sizes[1][columns]) - common
-        found[np.ix_(rows, columns)] &= 100 * common >= percent * union
+        sizes = left["n_shingles"].to_numpy()[rows], right["n_shingles"].to_numpy()[columns]
+        found[np.ix_(rows, columns)] &= 100 * common >= percent * (np.add.outer(*sizes) - common)
     return found
 
 
@@ -234,55 +239,77 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prefixes = Prefixes(counters, percent)
         for ids, sets in _sets(batches, words):
-            first, signature = [], []
+            first, signature, shared = [], [], []
             for own in sets:
-                ordered, length, _ = prefixes.of(own) if len(own) else (own, 0, 0)
+                ordered, length, least = prefixes.of(own) if len(own) else (own, 0, 0)
                 first.append(ordered[:length].view(np.int64))
+                shared.append(least)
                 signature.append(_mixed(own).sum(dtype=np.uint64).tobytes()
                                  + _mixed(own ^ np.uint64(_STEP)).sum(dtype=np.uint64).tobytes() if len(own) else None)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "signature": pa.array(signature, pa.binary()), "prefix": pa.array(first, pa.list_(pa.int64()))})
+                "signature": pa.array(signature, pa.binary()), "prefix": pa.array(first, pa.list_(pa.int64())),
+                "shared": pa.array(shared, pa.int32())})
 
-    profiles = stage(texts.mapInArrow(profile, "doc_id bigint, n_shingles bigint, signature binary, prefix array<bigint>"),
-                     f"{folder}/profiles")
+    profiles = stage(texts.mapInArrow(
+        profile, "doc_id bigint, n_shingles bigint, signature binary, prefix array<bigint>, shared int"), f"{folder}/profiles")
     usable = profiles.where(F.col("signature").isNotNull() & F.col("doc_id").isNotNull())
     classes = usable.groupBy("signature", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    distinct = usable.join(classes, ["signature", "n_shingles"]).where("doc_id = first_id")
+    distinct = stage(usable.join(classes, ["signature", "n_shingles"]).where("doc_id = first_id")
+                     .select("doc_id", "n_shingles", "prefix", "shared"), f"{folder}/distinct")
 
     # Documents that share a prefix n-gram meet in the group of the smallest among them.
-    grams = distinct.select("doc_id", F.explode("prefix").alias("gram"))
+    # One that shares fewer than any partner would ask for has no partner.
+    fewest = F.ceil(F.col("n_shingles") * (percent * percent / 10_000))
+    grams = distinct.select("doc_id", F.least("shared", F.lit(LEAST_SHARED), fewest).alias("least"), F.explode("prefix").alias("gram"))
     lists = grams.groupBy("gram").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other")).where("leader < other")
-    members = stage(grams.join(lists, "gram").select("leader", "doc_id").distinct(), f"{folder}/members")
+    members = stage(grams.join(lists, "gram").groupBy("doc_id", "least").agg(F.collect_set("leader").alias("leaders"), F.count("*").alias("n"))
+                    .where("n >= least").select("doc_id", F.explode("leaders").alias("leader")), f"{folder}/members")
 
-    def ordered_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefixes = Prefixes(counters, percent)
-        for ids, sets in _sets(batches, words):
-            ordered = [prefixes.of(own) for own in sets]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(ids, pa.int64()), "grams": pa.array([o[0].tobytes() for o in ordered], pa.binary()),
-                "prefix": pa.array([o[1] for o in ordered], pa.int32()),
-                "shared": pa.array([o[2] for o in ordered], pa.int32())})
-
-    sets = (texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-            .mapInArrow(ordered_sets, "doc_id bigint, grams binary, prefix int, shared int"))
     # A large group is cut into blocks, and every two blocks meet in a task of their own.
-    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    meetings = (members.join(blocks, "leader").withColumn("own", own)
+    blocks = members.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select(
+        "leader", F.ceil(F.col("n") / BLOCK_DOCS).cast("int").alias("blocks"))
+    meetings = (members.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select("leader", "doc_id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
+    def meet(rows: pd.DataFrame, compare) -> tuple[pd.DataFrame, np.ndarray]:
+        """The documents of two blocks and which of them ``compare`` finds."""
         rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
-        left = np.flatnonzero(rows["own"] == rows["low"])
-        right = np.flatnonzero(rows["own"] == rows["high"])
+        left, right = np.flatnonzero(rows["own"] == rows["low"]), np.flatnonzero(rows["own"] == rows["high"])
         found = np.zeros((len(rows), len(rows)), dtype=bool)
         if len(left) and len(right):
-            found[np.ix_(left, right)] = linked(rows.iloc[left], rows.iloc[right], percent)
-        return pd.DataFrame([*_groups(found | found.T, rows["doc_id"].to_numpy())], columns=["a", "b"], dtype=np.int64)
+            found[np.ix_(left, right)] = compare(rows.iloc[left], rows.iloc[right])
+        found |= found.T
+        np.fill_diagonal(found, False)
+        return rows, found
+
+    def propose(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, found = meet(rows, lambda a, b: _candidates(a, b, [a["prefix"].tolist(), b["prefix"].tolist()], percent))
+        return rows.loc[found.any(axis=1), ["leader", "doc_id", "own", "low", "high"]]
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, found = meet(rows, lambda a, b: _links(a, b, percent))
+        return pd.DataFrame([*_groups(found, rows["doc_id"].to_numpy())], columns=["a", "b"], dtype=np.int64)
+
+    # First by prefixes alone; whole sets are made and moved only for documents with candidates.
+    proposed = stage(meetings.join(distinct, "doc_id").groupBy("leader", "low", "high").applyInPandas(
+        propose, "leader bigint, doc_id bigint, own int, low int, high int"), f"{folder}/proposed")
+    wanted = stage(proposed.select("doc_id").distinct(), f"{folder}/wanted")
+
+    def ordered_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prefixes = Prefixes(counters, percent)
+        for ids, sets in _sets(batches, words):
+            ordered = [prefixes.of(own) if len(own) else (own, 0, 0) for own in sets]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "grams": pa.array([o[0].tobytes() for o in ordered], pa.binary()),
+                "prefix": pa.array([o[1] for o in ordered], pa.int32()),
+                "shared": pa.array([o[2] for o in ordered], pa.int32())})
 
-    links = meetings.join(sets, "doc_id").groupBy("leader", "low", "high").applyInPandas(link, "a bigint, b bigint")
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+        ordered_sets, "doc_id bigint, n_shingles bigint, grams binary, prefix int, shared int")
+    links = proposed.join(sets, "doc_id").groupBy("leader", "low", "high").applyInPandas(link, "a bigint, b bigint")
     roots = connected_components(links).select(F.col("node").alias("first_id"), "root")
     return (profiles.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("signature")).alias("signature"))
             .join(classes, ["signature", "n_shingles"], "left").join(roots, "first_id", "left")
