@@ -27,11 +27,12 @@ from civitas.llm.components import connected_components
 from civitas.session import run_folder
 from civitas.sources.files import stage
 
-COUNTER_BITS = 21
+COUNTER_BITS = 24
 COUNTERS_PER_ROW = 512
 # Prefix n-grams that two documents must share: at least, and with many candidates.
 LEAST_SHARED, MOST_SHARED = 3, 8
 BLOCK_DOCS = 512  # documents compared with as many others in one task
+TASK_DOCS = 2000  # documents of small groups compared in one task
 CHARS_AT_ONCE = 1_000_000
 COLUMNS_AT_ONCE = 8192
 
@@ -115,8 +116,7 @@ def shingle_counters(docs: DataFrame, words: int, bits: int = COUNTER_BITS) -> n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << bits, dtype=np.uint32)
         for _, sets in _sets(batches, words):
-            total += np.bincount((np.concatenate(sets) >> np.uint64(64 - bits)).astype(np.int64),
-                                 minlength=1 << bits).astype(np.uint32)
+            np.add.at(total, (np.concatenate(sets) >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
         rows = total.reshape(-1, COUNTERS_PER_ROW)
         used = np.flatnonzero(rows.any(axis=1))
         for start in range(0, len(used), 1000):
@@ -129,14 +129,16 @@ def shingle_counters(docs: DataFrame, words: int, bits: int = COUNTER_BITS) -> n
         for batch in batches:
             for place, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 total[place] = total.get(place, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.uint64)
+        # Beyond 65535 an n-gram is frequent, no matter how frequent.
         if total:
             yield pa.RecordBatch.from_pydict({"place": pa.array([*total], pa.int32()),
-                                              "counts": pa.array([c.tobytes() for c in total.values()], pa.binary())})
+                                              "counts": pa.array([np.minimum(c, 65535).astype(np.uint16).tobytes() for c in total.values()],
+                                                                 pa.binary())})
 
     schema = "place int, counts binary"
-    counters = np.zeros(((1 << bits) // COUNTERS_PER_ROW, COUNTERS_PER_ROW), dtype=np.uint64)
+    counters = np.zeros(((1 << bits) // COUNTERS_PER_ROW, COUNTERS_PER_ROW), dtype=np.uint16)
     for place, counts in docs.mapInArrow(count, schema).repartition("place").mapInArrow(add, schema).collect():
-        counters[place] = np.frombuffer(counts, dtype=np.uint64)
+        counters[place] = np.frombuffer(counts, dtype=np.uint16)
     return counters.ravel()
 
 
@@ -155,7 +157,7 @@ class Prefixes:
         order = np.argsort(often, kind="stable")  # equal counts stay in the order of their hashes
         needed = -(-self.percent * len(own) // 100)  # shared with any document it links with
         length = len(own) - needed + 1
-        cost = np.maximum(often[order[:length]] - self.usual, 0).sum() / length
+        cost = np.maximum(often[order[:length]] - self.usual, 0.0).sum() / length
         shared = min(MOST_SHARED, needed, LEAST_SHARED + int(np.log2(1 + cost)))
         return own[order], length + shared - 1, shared
 
@@ -184,26 +186,43 @@ def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def _candidates(left: pd.DataFrame, right: pd.DataFrame, prefixes: list[list[np.ndarray]], percent: int) -> np.ndarray:
-    """Which documents share enough prefix n-grams and are of like size."""
-    found = _common(*prefixes) >= np.minimum.outer(left["shared"].to_numpy(), right["shared"].to_numpy())
-    sizes = left["n_shingles"].to_numpy(), right["n_shingles"].to_numpy()
+def _candidates(rows: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray, prefixes: list, percent: int) -> np.ndarray:
+    """Which documents share enough prefix n-grams and are of like size.
+    ``left`` and ``right`` are places in ``rows``."""
+    found = _common(*([prefixes[i] for i in side] for side in (left, right))) >= np.minimum.outer(
+        rows["shared"][left], rows["shared"][right])
+    sizes = rows["n_shingles"][left], rows["n_shingles"][right]
     return found & (100 * np.minimum.outer(*sizes) >= percent * np.maximum.outer(*sizes))
 
 
-def _links(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> np.ndarray:
-    """Which candidates link, by their whole sets in ``grams``."""
-    sets = [[np.frombuffer(g, dtype=np.uint64) for g in side["grams"]] for side in (left, right)]
-    prefixes = [[s[:n] for s, n in zip(own, side["prefix"])] for own, side in zip(sets, (left, right))]
-    found = _candidates(left, right, prefixes, percent)
-    rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-    if len(rows):
-        common = _common([sets[0][i] for i in rows], [sets[1][i] for i in columns])
-        sizes = left["n_shingles"].to_numpy()[rows], right["n_shingles"].to_numpy()[columns]
-        found[np.ix_(rows, columns)] &= 100 * common >= percent * (np.add.outer(*sizes) - common)
+def _links(rows: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray, sets: list, percent: int) -> np.ndarray:
+    """Which candidates link, by their whole ``sets``."""
+    prefixes = [own[:n] for own, n in zip(sets, rows["prefix"])]
+    found = _candidates(rows, left, right, prefixes, percent)
+    left, right = left[found.any(axis=1)], right[found.any(axis=0)]
+    if len(left):
+        common = _common([sets[i] for i in left], [sets[i] for i in right])
+        union = np.add.outer(rows["n_shingles"][left], rows["n_shingles"][right]) - common
+        found[np.ix_(found.any(axis=1), found.any(axis=0))] &= 100 * common >= percent * union
     return found
 
 
+def _meetings(rows: dict[str, np.ndarray], compare) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each two blocks that meet: the places of their documents, by rising
+    id, and the symmetric table of those that ``compare`` finds."""
+    order = np.lexsort((rows["doc_id"], rows["high"], rows["low"], rows["leader"]))
+    new = np.any([np.diff(rows[name][order]) != 0 for name in ("leader", "low", "high")], axis=0)
+    for own in np.split(order, np.flatnonzero(new) + 1):
+        own = own[np.append(True, np.diff(rows["doc_id"][own]) != 0)]
+        left, right = (np.flatnonzero(rows["own"][own] == rows[side][own]) for side in ("low", "high"))
+        if len(own) > 1 and len(left) and len(right):
+            found = np.zeros((len(own), len(own)), dtype=bool)
+            found[np.ix_(left, right)] = compare(own[left], own[right])
+            found |= found.T
+            np.fill_diagonal(found, False)
+            yield own, found
+
+
 def _groups(found: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, int]]:
     """Each linked document with the smallest id of its group; ``found`` is a
     symmetric table of links between ``ids``, which are in rising order."""
@@ -271,30 +290,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "leader", F.ceil(F.col("n") / BLOCK_DOCS).cast("int").alias("blocks"))
     meetings = (members.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .select("leader", "doc_id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-
-    def meet(rows: pd.DataFrame, compare) -> tuple[pd.DataFrame, np.ndarray]:
-        """The documents of two blocks and which of them ``compare`` finds."""
-        rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
-        left, right = np.flatnonzero(rows["own"] == rows["low"]), np.flatnonzero(rows["own"] == rows["high"])
-        found = np.zeros((len(rows), len(rows)), dtype=bool)
-        if len(left) and len(right):
-            found[np.ix_(left, right)] = compare(rows.iloc[left], rows.iloc[right])
-        found |= found.T
-        np.fill_diagonal(found, False)
-        return rows, found
-
-    def propose(rows: pd.DataFrame) -> pd.DataFrame:
-        rows, found = meet(rows, lambda a, b: _candidates(a, b, [a["prefix"].tolist(), b["prefix"].tolist()], percent))
-        return rows.loc[found.any(axis=1), ["leader", "doc_id", "own", "low", "high"]]
-
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows, found = meet(rows, lambda a, b: _links(a, b, percent))
-        return pd.DataFrame([*_groups(found, rows["doc_id"].to_numpy())], columns=["a", "b"], dtype=np.int64)
+                .select("leader", "doc_id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                        # Two blocks of a large group have a task of their own; small groups share one.
+                        F.when(F.col("blocks") > 1, F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")))
+                        .otherwise(F.pmod(F.xxhash64("leader"), F.lit(1 + members.count() // TASK_DOCS))).alias("task")))
+
+    def columns(frame: pd.DataFrame) -> dict[str, np.ndarray]:
+        return {name: frame[name].to_numpy() for name in frame}
+
+    def propose(frame: pd.DataFrame) -> pd.DataFrame:
+        rows = columns(frame)
+        found = [own[table.any(axis=1)] for own, table in _meetings(
+            rows, lambda a, b: _candidates(rows, a, b, rows["prefix"], percent))]
+        return frame.iloc[np.concatenate(found or [np.zeros(0, dtype=int)])][["leader", "doc_id", "own", "low", "high", "task"]]
+
+    def link(frame: pd.DataFrame) -> pd.DataFrame:
+        rows = columns(frame)
+        sets = [np.frombuffer(g, dtype=np.uint64) for g in frame["grams"]]
+        pairs = [pair for own, table in _meetings(rows, lambda a, b: _links(rows, a, b, sets, percent))
+                 for pair in _groups(table, rows["doc_id"][own])]
+        return pd.DataFrame(pairs, columns=["a", "b"], dtype=np.int64)
 
     # First by prefixes alone; whole sets are made and moved only for documents with candidates.
-    proposed = stage(meetings.join(distinct, "doc_id").groupBy("leader", "low", "high").applyInPandas(
-        propose, "leader bigint, doc_id bigint, own int, low int, high int"), f"{folder}/proposed")
+    proposed = stage(meetings.join(distinct, "doc_id").groupBy("task").applyInPandas(
+        propose, "leader bigint, doc_id bigint, own int, low int, high int, task bigint"), f"{folder}/proposed")
     wanted = stage(proposed.select("doc_id").distinct(), f"{folder}/wanted")
 
     def ordered_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,7 +328,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(
         ordered_sets, "doc_id bigint, n_shingles bigint, grams binary, prefix int, shared int")
-    links = proposed.join(sets, "doc_id").groupBy("leader", "low", "high").applyInPandas(link, "a bigint, b bigint")
+    links = proposed.join(sets, "doc_id").groupBy("task").applyInPandas(link, "a bigint, b bigint")
     roots = connected_components(links).select(F.col("node").alias("first_id"), "root")
     return (profiles.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("signature")).alias("signature"))
             .join(classes, ["signature", "n_shingles"], "left").join(roots, "first_id", "left")
