@@ -10,10 +10,12 @@ nearly all trusted texts of its language.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +92,14 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999)
     def block() -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.col("lang").cast("string"))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts go to their blocks compressed."""
+        for batch in batches:
+            packed = [t if t is None else zlib.compress(t.encode("utf-8", "replace"), 6) for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(packed, pa.binary())], ["doc_id", "lang", "packed"])
+
+    texts = (docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"))
+             .mapInArrow(pack, "doc_id bigint, lang string, packed binary"))
     blocked = texts.select("*", block()).repartition(blocks, "block")
     trusted = trusted.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint")).distinct()
     teaches = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
@@ -100,7 +109,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999)
         learn = rows["doc_id"].isin(known["doc_id"])
         found: dict[bool, list] = {True: [], False: []}
         for own in (True, False):
-            for part in _parts(rows.loc[learn == own, "text"]):
+            for part in _parts(rows.loc[learn == own, "packed"]):
                 found[own].append(np.unique(np.concatenate([text_grams(t) for t in part]), return_counts=True))
         grams = np.concatenate([g for own in found.values() for g, _ in own] or [np.zeros(0, dtype=np.int64)])
         counts = np.concatenate([n if own else n * 0 for own in found for _, n in found[own]] or [np.zeros(0, dtype=np.int64)])
@@ -118,7 +127,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999)
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         known = known.sort_values("gram")
         grams, bits = known["gram"].to_numpy(), -np.log(known["p"].to_numpy())
-        values = [float(np.exp(bits[np.searchsorted(grams, text_grams(t))].mean())) if t else None for t in rows["text"]]
+        values = [float(np.exp(bits[np.searchsorted(grams, text_grams(t))].mean())) if t else None
+                  for t in map(_unpacked, rows["packed"])]
         return rows[["doc_id", "lang"]].assign(perplexity=pd.Series(values, index=rows.index, dtype=float))
 
     scored = stage(blocked.groupBy("block").cogroup(answers.groupBy("block"))
@@ -134,12 +144,16 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999)
                     (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))).alias("keep")))
 
 
-def _parts(texts: pd.Series) -> Iterator[list[str | None]]:
+def _unpacked(packed: bytes | None) -> str:
+    return zlib.decompress(packed).decode() if packed else ""
+
+
+def _parts(packed: pd.Series) -> Iterator[list[str]]:
     """The texts in lists of about a million characters."""
     part, chars = [], 0
-    for text in texts:
+    for text in map(_unpacked, packed):
         part.append(text)
-        chars += len(text or "")
+        chars += len(text)
         if chars > CHARS_AT_ONCE:
             yield part
             part, chars = [], 0
