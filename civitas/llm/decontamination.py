@@ -23,7 +23,7 @@ from civitas.session import run_folder
 from civitas.sources.files import stage
 
 # A word is digits, ASCII letters and anything beyond ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
               for b in range(256))
 # Characters of benchmark text in one automaton (about 100 bytes of memory each).
