@@ -24,12 +24,6 @@ def trim_spaces(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
-def label_empty(c: Column | str, label: str = "Unknown") -> Column:
-    """Replace the empty string with ``label``; other values pass through."""
-    c = _col(c)
-    return F.when(c == "", F.lit(label)).otherwise(c)
-
-
 def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
     """Replace exact matches of the mapping's keys by their values."""
     c = _col(c)

@@ -145,6 +145,21 @@ def with_group_total(df: DataFrame, keys: Sequence[str], measure: str, out: str
     return join_group_total(df, keys, measure, out)
 
 
+def distinct_columns(df: DataFrame) -> DataFrame:
+    """``df`` with a numbered suffix on column names that repeat an earlier
+    one but for letter case."""
+    taken: set[str] = set()
+    names = []
+    for column in df.columns:
+        name, number = column, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{column}_{number}"
+        taken.add(name.lower())
+        names.append(name)
+    return df.toDF(*names)
+
+
 def pivot_sum(df: DataFrame, row: str, col: str, measure: str,
               values: Sequence[str] | None = None) -> DataFrame:
     """Contingency table: one row per ``row`` value, one column per ``col``

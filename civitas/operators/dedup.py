@@ -20,12 +20,14 @@ def first_occurrence(df: DataFrame, value: str | Sequence[str], order: Sequence[
     """One row per distinct ``value`` with the ``order`` columns of its first
     occurrence (smallest in that column order) and, optionally, its copies.
 
-    The minimum of a struct is taken with partial aggregation, so repeats of
-    a hot value are folded in every task before the shuffle.
+    Repeats that agree in all but the last of ``order`` are folded first, by
+    hash; only one row of each such group goes into the minimum of a struct,
+    which needs a sort.
     """
     value = [value] if isinstance(value, str) else list(value)
-    first = F.min(F.struct(*order)).alias("__first")
-    aggs = [first] + ([F.count(F.lit(1)).alias(copies)] if copies else [])
-    grouped = df.groupBy(*value).agg(*aggs)
+    *before, last = order
+    folded = df.groupBy(*value, *before).agg(F.min(last).alias(last), F.count(F.lit(1)).alias("__copies"))
+    aggs = [F.min(F.struct(*order)).alias("__first")] + ([F.sum("__copies").alias(copies)] if copies else [])
+    grouped = folded.groupBy(*value).agg(*aggs)
     return grouped.select(*value, *[F.col("__first")[c].alias(c) for c in order],
                           *([copies] if copies else []))

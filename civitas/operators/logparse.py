@@ -19,7 +19,7 @@ from civitas.functions.timefmt import log_timestamp
 
 # Strict Common Log Format grammar, one anchored pattern for the whole line.
 # Groups: 1 host, 2 time text, 3 method, 4 resource, 5 protocol, 6 status, 7 size.
-STRICT_LOG_PATTERN = r'^(\S+) \S+ \S+ \[([\w:/]+)\s[\-]\d{4}\] "(\S+) (\S+) (\w+/\S*)" (\d{3}) (\S+)$'
+STRICT_LOG_PATTERN = r'^(\S+) \S+ \S+ \[([\w:/]+)\s[\-]\d{4}\] "(\S+) (\S+) (\w+/\S*)" (\d{3}) (\S+)\z'
 
 # Lenient grammar: one independent search per field, each taking its leftmost match.
 LENIENT_HOST_PATTERN = r"^(\S+) "
@@ -32,7 +32,7 @@ LENIENT_RESOURCE_PATTERN = r'"\S+ (\S+)'
 # without retrying every position inside long tokens.
 LENIENT_PROTOCOL_PATTERN = r'(?<!\S)(\S*)" '
 LENIENT_STATUS_PATTERN = r" (\d{3}) "
-LENIENT_SIZE_PATTERN = r" (\S+)$"
+LENIENT_SIZE_PATTERN = r" (\S+)\z"
 
 # Label given to the method and protocol of lines that fail the strict grammar.
 UNKNOWN = "Unknown"

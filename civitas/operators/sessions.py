@@ -5,16 +5,11 @@ longer than ``gap`` seconds.  The classic plan orders all of a key's events
 in one window partition, which pins a hot key to a single task.  Here the
 time line is cut into buckets ``gap`` seconds wide:
 
-* events are first folded to one row per (key, second), so repeats and
-  equal times cost nothing further and never split a session;
-* within a bucket at most ``gap`` distinct seconds exist, so ordering a
-  (key, bucket) window partition is bounded work, and it finds every
-  predecessor except that of the bucket's first event;
-* a per-bucket summary (first and last second, sessions started inside)
-  has one row per key and active bucket - a number that grows with the time
-  span covered, not with the events - and a window over it links each
-  bucket to the last event of the previous active bucket and numbers the
-  sessions with a running count.
+* two events in one bucket are never more than ``gap`` apart, so no session
+  begins inside a bucket after its first event;
+* so one row per key and active bucket - first and last second, number of
+  events - says all there is to know.  These rows grow with the time span
+  covered, not with the events, and a window over them numbers the sessions.
 """
 
 from __future__ import annotations
@@ -23,48 +18,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.timefmt import epoch_seconds
-from civitas.sources.files import stage
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
                start: str = "session_start", end: str = "session_end",
-               count: str = "requests", stage_dir: str | None = None) -> DataFrame:
+               count: str = "requests") -> DataFrame:
     """One row per session: ``key``, first and last time, number of events.
 
     Events with NULL time are left out.  Equal times never split a session;
-    a silence of exactly ``gap_seconds`` continues it.  With ``stage_dir``
-    the per-second events, which the plan reads twice, are stored there once
-    instead of being recomputed from ``df``.
+    a silence of exactly ``gap_seconds`` continues it.
     """
-    events = (df.filter(F.col(ts).isNotNull())
-              .groupBy(key, ts).agg(F.count(F.lit(1)).alias("__n"))
-              .withColumn("__e", epoch_seconds(ts))
-              .withColumn("__b", F.floor(F.col("__e") / F.lit(gap_seconds))))
-    if stage_dir:
-        events = stage(events, f"{stage_dir}/events")
-
-    in_bucket = Window.partitionBy(key, "__b").orderBy("__e")
-    prev = F.lag("__e").over(in_bucket)
-    # 1 when the event starts a session after a silence inside its bucket,
-    # NULL for the bucket's first event (decided by the bucket summary).
-    events = events.withColumn(
-        "__s", F.when(prev.isNull(), F.lit(None)).when((F.col("__e") - prev) > gap_seconds, 1).otherwise(0))
-
-    buckets = events.groupBy(key, "__b").agg(F.min("__e").alias("__first"), F.max("__e").alias("__last"),
-                                             F.sum("__s").alias("__inner"))
+    bucket = F.floor(epoch_seconds(ts) / F.lit(gap_seconds)).alias("__b")
+    buckets = (df.filter(F.col(ts).isNotNull()).groupBy(key, bucket)
+               .agg(F.min(ts).alias(start), F.max(ts).alias(end), F.count(F.lit(1)).alias(count)))
     over_key = Window.partitionBy(key).orderBy("__b")
-    before = over_key.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("__last").over(over_key)
-    buckets = buckets.withColumn(
-        "__first_starts",
-        F.when(prev_last.isNull() | ((F.col("__first") - prev_last) > gap_seconds), 1).otherwise(0))
-    buckets = buckets.withColumn("__starts", F.col("__first_starts") + F.coalesce(F.col("__inner"), F.lit(0)))
-    buckets = buckets.withColumn("__off", F.coalesce(F.sum("__starts").over(before), F.lit(0)))
-
-    events = events.join(buckets.select(key, "__b", "__off", "__first_starts"), [key, "__b"])
-    flag = F.coalesce(F.col("__s"), F.col("__first_starts"))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumn("__sid", F.col("__off") + F.sum(flag).over(running))
-    return (events.groupBy(key, "__sid")
-            .agg(F.min(ts).alias(start), F.max(ts).alias(end), F.sum("__n").alias(count))
-            .drop("__sid"))
+    silence = epoch_seconds(start) - F.lag(epoch_seconds(end)).over(over_key)
+    starts = buckets.withColumn("__starts", F.when(silence <= gap_seconds, 0).otherwise(1))
+    return (starts.withColumn("__sid", F.sum("__starts").over(over_key)).groupBy(key, "__sid")
+            .agg(F.min(start).alias(start), F.max(end).alias(end), F.sum(count).alias(count)).drop("__sid"))

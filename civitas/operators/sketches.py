@@ -2,22 +2,18 @@
 
 * ``approx_distinct``: HyperLogLog++ distinct counts (JVM aggregate).
 * ``approx_quantiles``: ``percentile_approx`` quantile digests (JVM aggregate).
-* ``heavy_hitters``: Misra-Gries summaries built per partition in one pass,
-  merged by key with a shuffle of at most ``ceil(1/epsilon)`` rows per
-  partition, so the cost does not grow with the number of distinct keys.
+* ``heavy_hitters``: frequent-item sketches of fixed size (JVM aggregate).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from civitas.sources.files import stage
+SKETCH_GROUPS = 64
 
 
 def approx_distinct(col: str, rsd: float = 0.01) -> Column:
@@ -36,53 +32,21 @@ def approx_quantiles(col: str, quantiles: Sequence[float], accuracy: int = 1000)
     return F.percentile_approx(col, list(quantiles), accuracy)
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction to at most ``k`` counters: subtract the
-    (k+1)-th largest count from all and keep what stays positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(col: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            batch = pdf[col].value_counts(dropna=False)
-            counts = counts.add(batch, fill_value=0).astype("int64")
-            if len(counts) > 8 * k:
-                counts = _prune(counts, k)
-        counts = _prune(counts, k)
-        keys = [None if (isinstance(x, float) and math.isnan(x)) else x for x in counts.index]
-        yield pd.DataFrame({col: keys + [None],
-                            "count": list(counts.values.astype("int64")) + [rows],
-                            "is_total": [False] * len(keys) + [True]})
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, col: str, stage_dir: str, support: float = 0.01,
-                  epsilon: float = 0.0005, out: str = "count_approx") -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, epsilon: float = 0.0005,
+                  out: str = "count_approx") -> DataFrame:
     """Values of ``col`` held by at least ``support`` of all rows, with
     estimated counts, from one pass over ``df``.
 
-    Each partition keeps at most ``ceil(1/epsilon)`` Misra-Gries counters;
-    the merged estimate of a value is below its true count by at most
-    ``epsilon * N``.  Reporting values whose estimate reaches
-    ``(support - epsilon) * N`` therefore returns every value with at least
-    ``support * N`` rows and none with fewer than ``(support - epsilon) * N``.
-    The per-partition summaries are stored once under ``stage_dir``; the
-    total and the merge both read them, so the data is scanned once.
+    Estimates are off by at most ``epsilon`` of all rows, so every value with
+    ``support`` is returned and none with less than ``support - 2 * epsilon``.
+    Sketches are combined in two levels, so no task merges all of them.
     """
-    k = math.ceil(1 / epsilon)
-    schema = StructType([StructField(col, StringType()), StructField("count", LongType()),
-                         StructField("is_total", BooleanType())])
-    summary = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_summaries(col, k), schema)
-    summary = stage(summary, f"{stage_dir}/summaries")
-    total = summary.filter(F.col("is_total")).agg(F.sum("count")).scalar()
-    merged = (summary.filter(~F.col("is_total")).groupBy(col)
-              .agg(F.sum("count").alias(out)))
-    return merged.filter(F.col(out) >= F.lit(support - epsilon) * total)
+    # The sketch's error is 3.5 / items tracked, and it takes powers of two well.
+    items = 1 << math.ceil(math.log2(3.5 / epsilon))
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("group")
+    parts = df.select(group, F.col(col).cast("string").alias(col)).groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate({col}, {items})").alias("sketch"), F.count(F.lit(1)).alias("rows"))
+    whole = parts.agg(F.expr(f"approx_top_k_combine(sketch, {items})").alias("sketch"), F.sum("rows").alias("rows"))
+    top = whole.select("rows", F.explode(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (support - epsilon))})")).alias("top"))
+    return top.select(F.col("top.item").alias(col), F.col("top.count").alias(out), "rows").where(
+        F.col(out) >= F.lit(support - epsilon) * F.col("rows")).drop("rows")

@@ -11,7 +11,7 @@ from civitas.functions.text import integer_or_null, trim_spaces
 from civitas.operators import census as C
 from civitas.session import run_folder
 from civitas.sources.delimited import CENSUS_HEADER, parse_delimited_lines
-from civitas.sources.files import layout_for, read_csv_back, read_parquet_back, write_csv, write_parquet
+from civitas.sources.files import read_csv_back, read_parquet_back, write_csv, write_parquet
 from civitas.sources.tables import read_table
 
 CENSUS_LINES = "census_lines"
@@ -23,8 +23,8 @@ EXPORT_VALUE_SCHEMA = StructType([StructField(n, _TYPES[t]) for n, t in EXPORT_V
 EXPORT_SCHEMA = StructType(EXPORT_VALUE_SCHEMA.fields + [StructField(C.DISTRICT, StringType()),
                                                          StructField(C.BARRIO, StringType())])
 
-# A field of a record: quoted (a doubled quote stands for one quote) or bare.
-_ANY_FIELD = r'(?:"(?:[^"]|"")*"|[^;"]*)'
+# A field of a record ends at the next ';' outside double quotes.
+_ANY_FIELD = r'(?:[^;"]|"[^"]*")*'
 # A count or code: empty, quoted empty, or an integer, quoted or not, space-padded.
 _INT_FIELD = r'(?:|""| *[+-]?[0-9]+ *|" *[+-]?[0-9]+ *")'
 # A valid register record: ten ';'-separated fields, names free, the rest integers.
@@ -105,25 +105,25 @@ def census_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("residents_after") - F.col("residents_before")).alias("change"))
 
 
-def _export_frame(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+def _export_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     census = read_table(spark, tables_dir, "census")
     t = C.trimmed_names(census)
-    return t.select(*[n for n, _ in EXPORT_VALUE_COLUMNS], *C.NAME_COLUMNS), layout_for(census)
+    return t.select(*[n for n, _ in EXPORT_VALUE_COLUMNS], *C.NAME_COLUMNS)
 
 
 def export_partitioned_parquet(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Store the trimmed register as Parquet, one folder per district and,
     inside it, per neighbourhood, replacing earlier contents; read it back."""
-    frame, layout = _export_frame(spark, tables_dir)
-    write_parquet(frame, out, partition_by=C.NAME_COLUMNS, mode="overwrite", layout=layout)
+    frame = _export_frame(spark, tables_dir)
+    write_parquet(frame, out, partition_by=C.NAME_COLUMNS, mode="overwrite")
     return read_parquet_back(spark, out, EXPORT_SCHEMA)
 
 
 def export_partitioned_csv(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Store the trimmed register as header-less comma-separated files laid
     out by district, then neighbourhood, replacing earlier contents; read it back."""
-    frame, layout = _export_frame(spark, tables_dir)
-    write_csv(frame, out, header=False, mode="overwrite", partition_by=C.NAME_COLUMNS, layout=layout)
+    frame = _export_frame(spark, tables_dir)
+    write_csv(frame, out, header=False, mode="overwrite", partition_by=C.NAME_COLUMNS)
     return read_csv_back(spark, out, EXPORT_SCHEMA, header=False)
 
 

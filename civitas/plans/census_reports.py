@@ -113,9 +113,11 @@ def census_women_shares_by_age(spark: SparkSession, tables_dir: str) -> DataFram
 
 def census_pivot_all_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spanish women by age band, one column per district found in the data
-    (columns sorted by name)."""
+    (columns sorted by name).  Of names that differ only in letter case, the
+    second and later ones get the suffix ``_2``, ``_3`` and so on, since a
+    stored table cannot tell them apart otherwise."""
     t = trimmed_census(spark, tables_dir)
-    table = C.pivot_sum(t, "COD_EDAD_INT", D, "ESPANOLESMUJERES")
+    table = C.distinct_columns(C.pivot_sum(t, "COD_EDAD_INT", D, "ESPANOLESMUJERES"))
     return table.orderBy(F.col("COD_EDAD_INT").asc_nulls_first())
 
 
@@ -163,7 +165,6 @@ def census_barrio_rank_in_district(spark: SparkSession, tables_dir: str) -> Data
     return r.withColumn("rank", F.rank().over(w).cast("int"))
 
 
-ROLLUP_LEVELS = {0: "barrio", 1: "district", 3: "city"}
 
 
 def census_rollup_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from civitas.operators.logparse import (PARSED_FIELDS, STRICT_LOG_PATTERN, parse
 from civitas.operators.reports import count_by
 from civitas.session import run_folder
 from civitas.sources.files import read_parquet_back, stage, write_csv, write_parquet
-from civitas.sources.tables import read_table, spread, under_split
+from civitas.sources.tables import read_table
 
 ACCESS_LINES = "access_lines"
 
@@ -28,7 +28,7 @@ REQUEST_BY_DAY_SCHEMA = StructType(REQUEST_SCHEMA.fields + [StructField("date",
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, ACCESS_LINES), ("log_file", "line_no"))
+    return read_table(spark, tables_dir, ACCESS_LINES)
 
 
 def strict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,17 +90,11 @@ def export_by_day(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     day (``date=yyyy-MM-dd``), replacing earlier contents, and read it back.
     Reports that filter on ``date`` then read only the matching folders.
 
-    Log lines are written in time order, so each scan task already holds one
-    or two days and no rebalancing shuffle is spent before the write; late
-    lines and the NULL day add a few small files per task at most.  Only
-    when the table is too coarsely split and its lines were re-hashed across
-    the cores (which mixes all days in every task) are the rows rebalanced
-    by day before writing.
+    Rows are rebalanced by day first: each folder gets a few files of a useful
+    size, and a busy day is written by several tasks.
     """
     parsed = strict_requests(spark, tables_dir).withColumn("date", day_text("timestamp"))
-    mixed = under_split(read_table(spark, tables_dir, ACCESS_LINES))
-    write_parquet(parsed, out, partition_by=["date"], mode="overwrite",
-                  layout="rebalance" if mixed else "none")
+    write_parquet(parsed, out, partition_by=["date"], mode="overwrite")
     return read_parquet_back(spark, out, REQUEST_BY_DAY_SCHEMA)
 
 

@@ -25,7 +25,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", empty_value:
     costs; without it types are inferred.
     """
     reader = (spark.read.option("header", "true").option("sep", sep)
-              .option("quote", quote).option("emptyValue", empty_value)
+              .option("quote", quote).option("escape", quote).option("emptyValue", empty_value)
               .option("encoding", encoding))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
@@ -55,7 +55,7 @@ def parse_delimited_lines(lines: DataFrame, header: str, value: str = "value",
     """
     names = header_names(header, sep, quote)
     ddl = ", ".join(f"`{n}` STRING" for n in names)
-    options = {"sep": sep, "quote": quote, "emptyValue": empty_value, "mode": "PERMISSIVE"}
+    options = {"sep": sep, "quote": quote, "escape": quote, "emptyValue": empty_value, "mode": "PERMISSIVE"}
     record = F.from_csv(F.col(value), ddl, options)
     body = lines.filter((F.col(value) != header) & (F.col(value) != ""))
     return body.select(*keep, *[record.getField(n).alias(n) for n in names])

@@ -3,9 +3,7 @@
 Partitioned writes ask adaptive execution to rebalance rows by the partition
 columns first: each folder then gets a few files of a useful size instead of
 one small file per task, and a hot key (one district or one busy day) is
-split across several writer tasks rather than landing on one.  An input too
-small to fill the cluster's cores can be hashed over them by the partition
-columns instead, so its folders are written in parallel.
+split across several writer tasks rather than landing on one.
 """
 
 from __future__ import annotations
@@ -15,17 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from civitas.sources.tables import under_split
-
 
 # How rows are laid out before a partitioned write:
 #   "rebalance" - adaptive execution sizes writer tasks and splits hot keys;
-#   "hash"      - hash the partition columns over the cluster's cores, for
-#                 inputs too small to fill them (adaptive execution would fold
-#                 such an input into one writer task that creates every file);
 #   "none"      - write as the rows come, for inputs already clustered by the
 #                 partition columns.
-LAYOUTS = ("rebalance", "hash", "none")
+LAYOUTS = ("rebalance", "none")
 
 
 def _laid_out(df: DataFrame, partition_by: Sequence[str], layout: str) -> DataFrame:
@@ -33,18 +26,9 @@ def _laid_out(df: DataFrame, partition_by: Sequence[str], layout: str) -> DataFr
         raise ValueError(f"unknown layout {layout!r}")
     if not partition_by or layout == "none":
         return df
-    if layout == "hash":
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
     return df.hint("rebalance", *partition_by)
 
 
-def layout_for(source: DataFrame) -> str:
-    """``"hash"`` when the scan ``source`` is too small to fill the cores,
-    else ``"rebalance"``.  ``source`` must be a plain scan, whose task count
-    is known without running anything."""
-    return "hash" if under_split(source) else "rebalance"
-
-
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
               partition_by: Sequence[str] = (), sep: str = ",", layout: str = "rebalance") -> None:
     """Write comma-separated files.  The default mode fails if ``path`` exists."""

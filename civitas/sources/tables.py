@@ -23,20 +23,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None,
-                 spread_keys: tuple[str, ...] | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet table as a stream of the files that land in it.
 
     A table stored as a folder of files is watched as it is.  A table stored
     as one file is watched through its parent folder, filtered to that file
     name.  Files are taken oldest first, so appends arrive in write order.
-    With ``spread_keys``, a table whose files split into fewer tasks than
-    the cluster's default parallelism has each micro-batch hashed on those
-    keys across the cores before per-row work.
+    A file counts however old it is: by default Spark would pass over files a
+    week older than the newest.
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_single_file(spark, path):
@@ -44,10 +42,6 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
         stream = reader.option("pathGlobFilter", file_name).parquet(folder)
     else:
         stream = reader.parquet(path)
-    if spread_keys is not None:
-        target = spark.sparkContext.defaultParallelism
-        if spark.read.parquet(path).rdd.getNumPartitions() < target:
-            stream = stream.repartition(target, *spread_keys)
     return stream
 
 
@@ -60,28 +54,6 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isFile()
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None = None) -> DataFrame:
-    """Make sure CPU-heavy per-row work (parsing) runs on every core.
-
-    A scan yields one task per file split; a table kept in a few large row
-    groups would then be parsed by a few tasks only.  When the scan has fewer
-    partitions than the cluster's default parallelism, the rows are hashed
-    on ``keys`` into that many partitions first.  Large inputs already have
-    enough splits and are left alone, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if not under_split(df, target):
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
-def under_split(df: DataFrame, min_partitions: int | None = None) -> bool:
-    """True when scanning ``df`` yields fewer tasks than the cluster's
-    default parallelism (so :func:`spread` would re-hash its rows)."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.rdd.getNumPartitions() < target
-
-
 def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     """Register ``df`` as the session view ``name`` and run ``sql`` on it."""
     df.createOrReplaceTempView(name)

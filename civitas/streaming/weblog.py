@@ -8,17 +8,16 @@
   folder; a replayed batch rewrites the same folder, and readers take the
   newest committed snapshot.
 * ``stream_dedup``: pass each distinct line on once, located at its first
-  occurrence.  Per-line state (first and last position seen) lives in the
-  state store; a micro-batch emits the lines whose first position is newer
-  than everything seen by earlier batches, and records its own largest
-  position (a one-row progress file per batch).
+  occurrence.  The state store keeps, per line, the time of the first and the
+  latest micro-batch that brought it; a line is new exactly when both are the
+  same, in whatever order files arrive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.functions.timefmt import day_text
@@ -73,50 +72,22 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return snaps.filter(F.col("batch") == newest).drop("batch")
 
 
-_PROGRESS_SCHEMA = "last struct<log_file: string, line_no: bigint>"
-
-
-def _dedup_writer(out: str) -> Callable[[DataFrame, int], None]:
-    rows, progress = f"{out}/rows", f"{out}/progress"
+def stream_dedup(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Emit each distinct ``value`` once, with the smallest position it has in
+    the micro-batch that first brings it.
 
+    All rows of a micro-batch carry the batch's own time, which a replayed
+    batch keeps, so a repeat in a later batch has an earlier first time.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        high = None
-        if batch_id > 0:
-            prior = spark.read.parquet(progress).filter(F.col("batch") < batch_id)
-            high = prior.agg(F.max("last")).collect()[0][0]
-        # One job writes the new lines and, through an observation of every
-        # changed line, learns the largest position of this batch.
-        seen = Observation(f"dedup_batch_{batch_id}")
-        changed = batch.observe(seen, F.max("last").alias("last"))
-        fresh = changed
-        if high is not None:
-            fresh = changed.filter(F.col("first") > F.struct(F.lit(high[0]).alias(POSITION[0]),
-                                                               F.lit(high[1]).alias(POSITION[1])))
+        fresh = batch.where("first_batch = last_batch")
         (fresh.select("value", *[F.col("first")[c].alias(c) for c in POSITION])
-         .write.mode("overwrite").parquet(f"{rows}/batch={batch_id}"))
-        last = seen.get.get("last")
-        if last is None and high is not None:
-            last = high
-        mark = [((last[0], last[1]),)] if last is not None else [(None,)]
-        spark.createDataFrame(mark, _PROGRESS_SCHEMA).write.mode("overwrite").parquet(
-            f"{progress}/batch={batch_id}")
-    return write
+         .write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}"))
 
-
-def stream_dedup(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Emit each distinct ``value`` once, with the position of its first copy.
-
-    Lines must arrive in position order (file, then line number), as a log
-    folder is appended.  The state keeps, per distinct line, the smallest and
-    largest position seen.  A line is new in a micro-batch exactly when its
-    smallest position is beyond the largest position of all earlier batches,
-    which each batch records in ``out/progress``.
-    """
-    pos = F.struct(*POSITION)
-    state = lines.groupBy("value").agg(F.min(pos).alias("first"), F.max(pos).alias("last"))
-    writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_dedup_writer(out)))
+    timed = lines.withColumn("batch_time", F.current_timestamp())
+    state = timed.groupBy("value").agg(F.min(F.struct(*POSITION)).alias("first"), F.min("batch_time").alias("first_batch"),
+                                       F.max("batch_time").alias("last_batch"))
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
@@ -125,45 +96,47 @@ def read_deduped(spark: SparkSession, out: str) -> DataFrame:
 
 
 # --- the named jobs -----------------------------------------------------------
+# Each keeps its table and its progress under ``folder``.  Started again with the
+# same folder, it goes on where it stopped; without one it starts afresh.
 
-def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = run_folder(spark, job)
+def _folders(spark: SparkSession, job: str, folder: str | None) -> tuple[str, str]:
+    base = folder or run_folder(spark, job)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def weblog_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weblog_stream_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Parse the log as a stream and append it to the typed request table."""
-    out, ck = _folders(spark, "weblog_stream_ingest")
-    stream_ingest(stream_table(spark, tables_dir, ACCESS_LINES, spread_keys=POSITION), out, ck)
+    out, ck = _folders(spark, "weblog_stream_ingest", folder)
+    stream_ingest(stream_table(spark, tables_dir, ACCESS_LINES), out, ck)
     return read_ingested(spark, out)
 
 
-def log_404_per_day_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_404_per_day_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """404 responses per day, kept current while lines stream in."""
-    out, ck = _folders(spark, "log_404_per_day_stream")
-    parsed = parse_log_strict(stream_table(spark, tables_dir, ACCESS_LINES, spread_keys=POSITION))
+    out, ck = _folders(spark, "log_404_per_day_stream", folder)
+    parsed = parse_log_strict(stream_table(spark, tables_dir, ACCESS_LINES))
     hits = parsed.filter(F.col("status") == 404).withColumn("date", day_text("timestamp"))
     stream_counts(hits, ["date"], out, ck, "errors")
     return latest_snapshot(spark, out).select("date", "errors")
 
 
-def log_hourly_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_hourly_counts_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Requests per wall-clock hour, kept current while lines stream in.
 
     No watermark: a late line is counted in its own hour however late it
     arrives.  The state is one row per hour of the span covered.
     """
-    out, ck = _folders(spark, "log_hourly_counts_stream")
-    parsed = parse_log_strict(stream_table(spark, tables_dir, ACCESS_LINES, spread_keys=POSITION))
+    out, ck = _folders(spark, "log_hourly_counts_stream", folder)
+    parsed = parse_log_strict(stream_table(spark, tables_dir, ACCESS_LINES))
     timed = parsed.filter(F.col("timestamp").isNotNull())
     hours = timed.select(F.window("timestamp", "1 hour").start.alias("window_start"))
     stream_counts(hours, ["window_start"], out, ck, "requests")
     return latest_snapshot(spark, out).select("window_start", "requests")
 
 
-def log_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_dedup_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Each distinct log line passed on once, at its first occurrence."""
-    out, ck = _folders(spark, "log_dedup_stream")
+    out, ck = _folders(spark, "log_dedup_stream", folder)
     stream_dedup(stream_table(spark, tables_dir, ACCESS_LINES), out, ck)
     return read_deduped(spark, out)
 

@@ -64,7 +64,7 @@ def test_sessions_match_brute_force(spark, scratch_dir):
     df = spark.createDataFrame(rows, "host string, timestamp timestamp_ntz")
     want = _brute_sessions(rows)
     assert_same_rows(sessionize(df, "host", "timestamp"), want)
-    assert_same_rows(sessionize(df, "host", "timestamp", stage_dir=scratch_dir), want)
+    assert_same_rows(sessionize(df, "host", "timestamp"), want)
 
 
 def test_late_rows_match_brute_force_across_blocks(spark, scratch_dir):
@@ -106,7 +106,7 @@ def test_heavy_hitters_meet_their_guarantees(spark, scratch_dir):
     df = spark.createDataFrame([(h,) for h in hosts], "host string").repartition(6)
     n = len(hosts)
     exact = Counter(hosts)
-    got = {r.host: r.count_approx for r in heavy_hitters(df, "host", scratch_dir).collect()}
+    got = {r.host: r.count_approx for r in heavy_hitters(df, "host").collect()}
     for h, c in exact.items():
         if c >= 0.01 * n:
             assert h in got

@@ -103,3 +103,31 @@ def test_stream_dedup_keeps_first_occurrence_across_batches(spark, scratch_dir):
     want = [(v, f, n) for v, (f, n) in first.items()]
     got = S.read_deduped(spark, out).select("value", "log_file", "line_no")
     assert_same_rows(got, want)
+
+
+def _one_line_files(folder, files):
+    """One file for each (name, log file, line, age in days), made up for the test."""
+    table = os.path.join(folder, "access_lines.parquet")
+    os.makedirs(table, exist_ok=True)
+    for name, log_file, value, age in files:
+        path = os.path.join(table, f"{name}.parquet")
+        pd.DataFrame([(value, log_file, 1)], columns=["value", "log_file", "line_no"]).to_parquet(path, index=False)
+        os.utime(path, (1_700_000_000 - age * 86_400,) * 2)
+
+
+def test_dedup_job_resumes_and_keeps_files_that_sort_or_date_earlier(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "job")
+    _one_line_files(scratch_dir, [("a", "weblog-jul.log", "july", 0)])
+    S.log_dedup_stream(spark, scratch_dir, folder)
+    _one_line_files(scratch_dir, [("b", "weblog-aug.log", "august", -1), ("c", "weblog-jun.log", "june", 30),
+                                  ("d", "weblog-sep.log", "july", -2)])
+    got = S.log_dedup_stream(spark, scratch_dir, folder)
+    assert sorted(r.value for r in got.collect()) == ["august", "july", "june"]
+
+
+def test_ingest_job_resumes_on_its_folder(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "job")
+    _one_line_files(scratch_dir, [("a", "x.log", "one", 0)])
+    S.weblog_stream_ingest(spark, scratch_dir, folder)
+    _one_line_files(scratch_dir, [("b", "w.log", "two", 40)])
+    assert sorted(r.log_file for r in S.weblog_stream_ingest(spark, scratch_dir, folder).collect()) == ["w.log", "x.log"]
