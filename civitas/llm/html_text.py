@@ -187,5 +187,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     lines = (pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
              .mapInArrow(split, "page_id bigint, url string, host string, parts array<string>, lines array<string>"))
     groups = pages.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("groups"))
+    # Dealt by both columns; the join alone would leave a host's groups in one task.
     return (lines.join(groups, "host").withColumn("group", F.pmod(F.xxhash64("page_id"), F.col("groups")))
-            .groupBy("host", "group").applyInPandas(compare, "page_id bigint, url string, text string"))
+            .repartition("host", "group").groupBy("host", "group").applyInPandas(compare, "page_id bigint, url string, text string"))
