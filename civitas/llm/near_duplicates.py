@@ -33,6 +33,7 @@ COUNTERS_PER_ROW = 512
 LEAST_SHARED, MOST_SHARED = 3, 8
 BLOCK_DOCS = 512  # documents compared with as many others in one task
 TASK_DOCS = 2000  # documents of small groups compared in one task
+FILTER_BITS = 24  # of the bitmap that tells which documents' sets are wanted
 CHARS_AT_ONCE = 1_000_000
 COLUMNS_AT_ONCE = 8192
 
@@ -314,11 +315,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # First by prefixes alone; whole sets are made and moved only for documents with candidates.
     proposed = stage(meetings.join(distinct, "doc_id").groupBy("task").applyInPandas(
         propose, "leader bigint, doc_id bigint, own int, low int, high int, task bigint"), f"{folder}/proposed")
-    wanted = stage(proposed.select("doc_id").distinct(), f"{folder}/wanted")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    bits = proposed.groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) AS int))")).alias("bits")).toPandas()
+    bitmap = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
+    bitmap[bits["word"].to_numpy(dtype=np.int64)] = bits["bits"].to_numpy(dtype=np.int64)
 
     def ordered_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sets of the documents in the bitmap; few others pass, and the join drops them."""
         prefixes = Prefixes(counters, percent)
-        for ids, sets in _sets(batches, words):
+        wanted = np.unpackbits(bitmap.astype("<i8").view(np.uint8), bitorder="little").astype(bool)
+        own = (b.filter(pa.array(wanted[b.column(2).to_numpy()])) for b in batches)
+        for ids, sets in _sets(own, words):
             ordered = [prefixes.of(own) if len(own) else (own, 0, 0) for own in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
@@ -326,7 +334,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 "prefix": pa.array([o[1] for o in ordered], pa.int32()),
                 "shared": pa.array([o[2] for o in ordered], pa.int32())})
 
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+    sets = texts.where(F.col("doc_id").isNotNull()).select("doc_id", "text", slot.alias("slot")).mapInArrow(
         ordered_sets, "doc_id bigint, n_shingles bigint, grams binary, prefix int, shared int")
     links = proposed.join(sets, "doc_id").groupBy("task").applyInPandas(link, "a bigint, b bigint")
     roots = connected_components(links).select(F.col("node").alias("first_id"), "root")
