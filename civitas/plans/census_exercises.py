@@ -60,7 +60,7 @@ def _store_table(spark: SparkSession, number: str, name: str, report: DataFrame,
 
 
 def _store_layout(spark: SparkSession, number: str, name: str, export: DataFrame, path: str,
-                  fmt: str, layout: str) -> tuple:
+                  fmt: str) -> tuple:
     if fmt == "csv":
         write_csv(export, path, header=False, mode="overwrite", partition_by=C.NAME_COLUMNS)
         back = read_csv_back(spark, path, EXPORT_SCHEMA)
@@ -86,9 +86,9 @@ def run_census_exercises(spark: SparkSession, lines: DataFrame, out: str, parall
                    for number, name, report in exercise_reports(spark, padron)]
         # 6.16 and 6.17: the register laid out by district, then neighbourhood.
         futures.append(pool.submit(_store_layout, spark, "6.16", "partitioned_csv", export,
-                                   f"{out}/6.16_partitioned_csv", "csv", layout))
+                                   f"{out}/6.16_partitioned_csv", "csv"))
         futures.append(pool.submit(_store_layout, spark, "6.17", "partitioned_parquet", export,
-                                   f"{out}/6.17_partitioned_parquet", "parquet", layout))
+                                   f"{out}/6.17_partitioned_parquet", "parquet"))
         manifest = [f.result() for f in futures]
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 

@@ -44,11 +44,14 @@ def test_pivot_all_districts_matches_grouped_sums(spark):
     table = CR.census_pivot_all_districts(spark, tables)
     trimmed = CR.trimmed_census(spark, tables)
     districts = sorted(r[0] for r in trimmed.select("DESC_DISTRITO").distinct().collect())
-    assert table.columns == ["COD_EDAD_INT"] + districts
+    # A name that repeats an earlier one but for letter case has a numbered suffix.
+    lower = [d.lower() for d in districts]
+    names = [d + (f"_{lower[:i].count(d.lower()) + 1}" if d.lower() in lower[:i] else "") for i, d in enumerate(districts)]
+    assert table.columns == ["COD_EDAD_INT"] + names
     cells = {(r.COD_EDAD_INT, r.DESC_DISTRITO): r.s for r in
              trimmed.groupBy("COD_EDAD_INT", "DESC_DISTRITO").agg(F.sum("ESPANOLESMUJERES").alias("s")).collect()}
     rows = table.collect()
     assert [r.COD_EDAD_INT for r in rows] == sorted({a for a, _ in cells}, key=lambda a: (a is not None, a))
     for r in rows:
-        for d in districts:
-            assert r[d] == cells.get((r.COD_EDAD_INT, d))
+        for name, d in zip(names, districts):
+            assert r[name] == cells.get((r.COD_EDAD_INT, d))
