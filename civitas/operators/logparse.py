@@ -21,6 +21,11 @@ from civitas.functions.timefmt import log_timestamp
 # Groups: 1 host, 2 time text, 3 method, 4 resource, 5 protocol, 6 status, 7 size.
 STRICT_LOG_PATTERN = r'^(\S+) \S+ \S+ \[([\w:/]+)\s[\-]\d{4}\] "(\S+) (\S+) (\w+/\S*)" (\d{3}) (\S+)\z'
 
+# Combined Log Format: a strict line, alone or followed by a quoted referrer and a
+# quoted user agent.  Inside quotes a backslash pairs with the next character.
+_QUOTED = r'"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
+COMBINED_LOG_PATTERN = STRICT_LOG_PATTERN.removesuffix(r"\z") + rf"( {_QUOTED} {_QUOTED})?\z"
+
 # Lenient grammar: one independent search per field, each taking its leftmost match.
 LENIENT_HOST_PATTERN = r"^(\S+) "
 LENIENT_TIME_PATTERN = r"\[([\w:/]+)\s[\-]\d{4}\]"
@@ -50,10 +55,6 @@ def strict_match(value: Column | str = "value") -> Column:
 
 # The seven strict-grammar groups joined by single spaces; no group can hold a space.
 _JOINED_GROUPS = "$1 $2 $3 $4 $5 $6 $7"
-# The strict grammar, or else the whole line: a line that fails the grammar is
-# rewritten with seven empty groups, so one regular-expression run both tests
-# the line and cuts out its fields (a matched host is never empty).
-_STRICT_OR_WHOLE_LINE = f"(?s)(?:{STRICT_LOG_PATTERN})|^.*$"
 _metric_ids = itertools.count(1)
 
 
@@ -74,30 +75,59 @@ def parse_log_strict(lines: DataFrame, value: str = "value", metrics: str | None
     observation point also keeps filters on parsed fields from being copied
     back into the match step.
     """
-    v = F.col(value)
     keys = [c for c in lines.columns if c != value]
-    cut = F.split(F.regexp_replace(v, _STRICT_OR_WHOLE_LINE, _JOINED_GROUPS), " ")
-    matched = lines.select(*keys, cut.alias("__c"))
+    return _match(lines, value, STRICT_LOG_PATTERN, _JOINED_GROUPS, metrics).select(*keys, *_request_fields())
+
+
+def parse_log_combined(lines: DataFrame, value: str = "value", metrics: str | None = None) -> DataFrame:
+    """Parse lines that may also carry a referrer and a user agent.
+
+    The first part of a line gives the seven fields of
+    :func:`parse_log_strict`.  ``referrer`` and ``user_agent`` come as written
+    between their quotes, backslashes kept; NULL stands for ``-``, for lines
+    without the two and for lines that fail the grammar.
+    """
+    keys = [c for c in lines.columns if c != value]
+    quoted = F.get("__g", F.lit(len(PARSED_FIELDS)))
+    both = f"^({_QUOTED}) ({_QUOTED})$"
+
+    def unquoted(group: int) -> Column:
+        text = F.regexp_extract(quoted, both, group)
+        return F.nullif(F.substring(text, F.lit(2), F.length(text) - 2), F.lit("-"))
+
+    return _match(lines, value, COMBINED_LOG_PATTERN, _JOINED_GROUPS + "$8", metrics).select(
+        *keys, *_request_fields(), unquoted(1).alias("referrer"), unquoted(2).alias("user_agent"))
+
+
+def _match(lines: DataFrame, value: str, pattern: str, groups: str, metrics: str | None) -> DataFrame:
+    """Cut each line into the array ``__g`` of its groups, NULL where it fails ``pattern``.
+
+    The pattern has the whole line as its other choice: a line that fails is
+    rewritten with empty groups, so one regular-expression run both tests the
+    line and cuts out its fields (a matched host is never empty).
+    """
+    keys = [c for c in lines.columns if c != value]
+    joined = F.regexp_replace(F.col(value), f"(?s)(?:{pattern})|^.*$", groups)
+    matched = lines.select(*keys, F.split(joined, " ", len(PARSED_FIELDS) + 1).alias("__c"))
     matched = matched.select(*keys, F.when(F.col("__c")[0] != "", F.col("__c")).alias("__g"))
     name = metrics or f"strict_log_parse_{next(_metric_ids)}"
-    matched = matched.observe(name, F.count(F.lit(1)).alias("lines"),
-                              F.count_if(F.col("__g").isNull()).alias("failed"))
-    g = F.col("__g")
-    ok = g.isNotNull()
+    return matched.observe(name, F.count(F.lit(1)).alias("lines"),
+                           F.count_if(F.col("__g").isNull()).alias("failed"))
 
-    def field(i: int) -> Column:
-        return g.getItem(i)
 
-    return matched.select(
-        *keys,
-        F.when(ok, field(0)).otherwise(F.lit("")).alias("host"),
-        F.when(ok, log_timestamp(field(1))).alias("timestamp"),
-        F.when(ok, field(2)).otherwise(F.lit(UNKNOWN)).alias("method"),
-        F.when(ok, field(3)).otherwise(F.lit("")).alias("resource"),
-        F.when(ok, recode(field(4), PROTOCOL_RECODES)).otherwise(F.lit(UNKNOWN)).alias("protocol"),
-        field(5).try_cast("int").alias("status"),
-        integer_or_null(field(6), "bigint").alias("size"),
-    )
+def _request_fields() -> list[Column]:
+    """The seven request columns from the groups in ``__g``."""
+    g = F.col("__g")
+    ok = g.isNotNull()
+    return [
+        F.when(ok, g.getItem(0)).otherwise(F.lit("")).alias("host"),
+        F.when(ok, log_timestamp(g.getItem(1))).alias("timestamp"),
+        F.when(ok, g.getItem(2)).otherwise(F.lit(UNKNOWN)).alias("method"),
+        F.when(ok, g.getItem(3)).otherwise(F.lit("")).alias("resource"),
+        F.when(ok, recode(g.getItem(4), PROTOCOL_RECODES)).otherwise(F.lit(UNKNOWN)).alias("protocol"),
+        g.getItem(5).try_cast("int").alias("status"),
+        integer_or_null(g.getItem(6), "bigint").alias("size"),
+    ]
 
 
 def parse_log_lenient(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -11,8 +11,8 @@ from civitas.functions.text import integer_or_null, trim_spaces
 from civitas.operators import census as C
 from civitas.session import run_folder
 from civitas.sources.delimited import CENSUS_HEADER, parse_delimited_lines
-from civitas.sources.files import read_csv_back, read_parquet_back, write_csv, write_parquet
-from civitas.sources.tables import read_table
+from civitas.sources.files import read_csv_back, read_parquet_back, stage, write_csv, write_parquet
+from civitas.sources.tables import read_lines, read_table
 
 CENSUS_LINES = "census_lines"
 _TYPES = {"int": IntegerType(), "bigint": LongType(), "string": StringType()}
@@ -24,12 +24,12 @@ EXPORT_SCHEMA = StructType(EXPORT_VALUE_SCHEMA.fields + [StructField(C.DISTRICT,
                                                          StructField(C.BARRIO, StringType())])
 
 # A field of a record ends at the next ';' outside double quotes.
-_ANY_FIELD = r'(?:[^;"]|"[^"]*")*'
+_ANY_FIELD = r'[^;"]*(?:"[^"]*"[^;"]*)*'
 # A count or code: empty, quoted empty, or an integer, quoted or not, space-padded.
 _INT_FIELD = r'(?:|""| *[+-]?[0-9]+ *|" *[+-]?[0-9]+ *")'
 # A valid register record: ten ';'-separated fields, names free, the rest integers.
 VALID_RECORD_PATTERN = ("^" + ";".join(_ANY_FIELD if n in C.NAME_COLUMNS else _INT_FIELD
-                                       for n in C.CENSUS_NAMES) + "$")
+                                       for n in C.CENSUS_NAMES) + r"\z")
 
 
 def export_header(lines: DataFrame) -> str:
@@ -70,6 +70,15 @@ def census_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_census_lines(read_table(spark, tables_dir, CENSUS_LINES))
 
 
+def load_census_files(spark: SparkSession, delivery: str) -> DataFrame:
+    """Register rows from the ``;``-delimited text files in folder ``delivery``.
+
+    Header lines are known by their content, so files may come split, merged
+    or without one.
+    """
+    return load_census_lines(read_lines(spark, delivery), CENSUS_HEADER)
+
+
 def load_rejects(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Export lines that are not valid ten-field records (empty lines
     included; header lines excluded), with their origin."""
@@ -89,6 +98,30 @@ def census_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_rejects(spark, tables_dir, run_folder(spark, "census_load_rejects") + "/rejects")
 
 
+def updated_register(register: DataFrame, lines: DataFrame) -> DataFrame:
+    """``register`` with the sections that the export ``lines`` deliver replaced.
+
+    Only valid records count as delivered.  A delivered section loses all its
+    earlier rows; all others stay.  Equal rows are kept once, so applying the
+    same export again changes nothing.
+    """
+    delivered = load_census_lines(lines.filter(F.col("value").rlike(VALID_RECORD_PATTERN)), CENSUS_HEADER)
+    sections = delivered.select("COD_SECCION").distinct()
+    kept = C.trimmed_names(register).select(*C.CENSUS_NAMES).join(sections, "COD_SECCION", "left_anti")
+    return delivered.unionByName(kept).distinct()
+
+
+def census_register_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored register up to date with the later export, and keep
+    the export's rejected lines in a quarantine table beside it."""
+    base = run_folder(spark, "census_register_update")
+    quarantine_rejects(spark, tables_dir, f"{base}/rejects")
+    register = stage(read_table(spark, tables_dir, "census"), f"{base}/register")
+    # The old register is read until the new one is complete.
+    update = stage(updated_register(register, read_table(spark, tables_dir, CENSUS_LINES)), f"{base}/update")
+    return stage(update, f"{base}/register")
+
+
 def section_residents(census: DataFrame, out: str) -> DataFrame:
     return (census.filter(F.col("COD_SECCION").isNotNull()).groupBy("COD_SECCION")
             .agg(C.residents().alias(out)))
@@ -180,6 +213,15 @@ WHERE value <> (SELECT value FROM census_lines WHERE line_no = 1 ORDER BY export
   AND NOT regexp_matches(value, '{VALID_RECORD_PATTERN}')
 """
 
+VALID_LINES = f"FROM (SELECT value FROM census_lines WHERE regexp_matches(value, '{VALID_RECORD_PATTERN}'))"
+REGISTER_UPDATE_SQL = f"""
+WITH delivered AS ({CSV_LOAD_SQL.replace("FROM census_lines", VALID_LINES, 1)})
+SELECT * FROM delivered
+UNION
+SELECT * REPLACE (trim(DESC_DISTRITO, ' ') AS DESC_DISTRITO, trim(DESC_BARRIO, ' ') AS DESC_BARRIO) FROM census
+WHERE COD_SECCION IS NULL OR COD_SECCION NOT IN (SELECT COD_SECCION FROM delivered WHERE COD_SECCION IS NOT NULL)
+"""
+
 _RES = ("coalesce(ESPANOLESHOMBRES, 0) + coalesce(ESPANOLESMUJERES, 0) + "
         "coalesce(EXTRANJEROSHOMBRES, 0) + coalesce(EXTRANJEROSMUJERES, 0)")
 

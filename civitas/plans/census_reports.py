@@ -208,6 +208,29 @@ def census_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.filter(F.col("n_names") >= 2)
 
 
+def census_age_bands_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Men and women per district in five-year age bands; 100 holds all from 100 on."""
+    census = C.trim_strings(read_table(spark, tables_dir, "census"), [C.DISTRICT])
+    age = F.when(F.col("COD_EDAD_INT") > 100, 100).otherwise(F.col("COD_EDAD_INT"))
+    men, women = ("ESPANOLESHOMBRES", "EXTRANJEROSHOMBRES"), ("ESPANOLESMUJERES", "EXTRANJEROSMUJERES")
+    return (census.groupBy(C.DISTRICT, (age - F.pmod(age, F.lit(5))).alias("age_from"))
+            .agg(C.residents(men).alias("hombres"), C.residents(women).alias("mujeres"),
+                 C.residents().alias("residents")))
+
+
+def census_foreign_segregation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unevenly foreign and Spanish residents are spread over the sections of
+    each district: 0 for alike, 1 for wholly apart (the index of dissimilarity)."""
+    sections = (read_table(spark, tables_dir, "census").groupBy("COD_DISTRITO", "COD_SECCION")
+                .agg(C.residents(C.FOREIGN_MEASURES).alias("f"),
+                     C.residents(("ESPANOLESHOMBRES", "ESPANOLESMUJERES")).alias("s")))
+    districts = sections.groupBy("COD_DISTRITO").agg(F.count("COD_SECCION").alias("sections"),
+                                                     F.sum("f").alias("foreign"), F.sum("s").alias("spanish"))
+    apart = F.abs(F.try_divide("f", "foreign") - F.try_divide("s", "spanish"))
+    return (sections.join(districts, "COD_DISTRITO").groupBy(*districts.columns)
+            .agg((F.sum(apart) / 2).alias("dissimilarity")))
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL over the raw tables, used by the tests.
 
@@ -365,3 +388,23 @@ FROM (SELECT DESC_DISTRITO,
              CAST(sum(coalesce(ESPANOLESMUJERES, 0) + coalesce(EXTRANJEROSMUJERES, 0)) AS BIGINT) AS women
       FROM {_T} GROUP BY DESC_DISTRITO) g
 """
+
+AGE_BANDS_BY_DISTRICT_SQL = """
+SELECT trim(DESC_DISTRITO, ' ') AS DESC_DISTRITO,
+  CAST(CASE WHEN COD_EDAD_INT > 100 THEN 100 ELSE floor(COD_EDAD_INT / 5) * 5 END AS INTEGER) AS age_from,
+  CAST(sum(coalesce(ESPANOLESHOMBRES, 0) + coalesce(EXTRANJEROSHOMBRES, 0)) AS BIGINT) AS hombres,
+  CAST(sum(coalesce(ESPANOLESMUJERES, 0) + coalesce(EXTRANJEROSMUJERES, 0)) AS BIGINT) AS mujeres,
+  hombres + mujeres AS residents
+FROM census GROUP BY 1, 2
+"""
+
+FOREIGN_SEGREGATION_SQL = """
+WITH s AS (SELECT COD_DISTRITO, COD_SECCION,
+             sum(coalesce(EXTRANJEROSHOMBRES, 0) + coalesce(EXTRANJEROSMUJERES, 0)) AS f,
+             sum(coalesce(ESPANOLESHOMBRES, 0) + coalesce(ESPANOLESMUJERES, 0)) AS e
+           FROM census GROUP BY ALL),
+t AS (SELECT *, sum(f) OVER d AS tf, sum(e) OVER d AS te FROM s WINDOW d AS (PARTITION BY COD_DISTRITO))
+SELECT COD_DISTRITO, count(*) AS sections, CAST(sum(f) AS BIGINT) AS "foreign", CAST(sum(e) AS BIGINT) AS spanish,
+  sum(abs(f / nullif(tf, 0) - e / nullif(te, 0))) / 2 AS dissimilarity
+FROM t GROUP BY COD_DISTRITO
+"""

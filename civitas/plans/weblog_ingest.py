@@ -13,7 +13,7 @@ from civitas.operators.logparse import (PARSED_FIELDS, STRICT_LOG_PATTERN, parse
 from civitas.operators.reports import count_by
 from civitas.session import run_folder
 from civitas.sources.files import read_parquet_back, stage, write_csv, write_parquet
-from civitas.sources.tables import read_table
+from civitas.sources.tables import read_lines, read_table
 
 ACCESS_LINES = "access_lines"
 
@@ -54,6 +54,13 @@ def weblog_strict_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_strict(spark, tables_dir, run_folder(spark, "weblog_strict_ingest") + "/requests")
 
 
+def ingest_text_files(spark: SparkSession, logs: str, out: str) -> DataFrame:
+    """Typed request table from the plain-text log files in folder ``logs``,
+    stored as Parquet at ``out``: one row per line, whatever the files' names
+    and order."""
+    return stage(parse_log_strict(read_lines(spark, logs)), out)
+
+
 def export_lenient_csv(spark: SparkSession, tables_dir: str, out: str, stage_dir: str) -> DataFrame:
     """Parse leniently and export the seven fields as comma-separated files
     with a header row; fails, writing nothing, if ``out`` exists.

@@ -18,8 +18,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text scan: one row per line, in the single column ``value``."""
-    return spark.read.text(path)
+    """Text scan: one row per line of a file or of all files in a folder, in
+    the single column ``value``.  Lines end at LF, CR LF or CR."""
+    return spark.read.option("recursiveFileLookup", "true").text(path)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("access_lines", "census", "census_lines")
+TABLES = ("access_lines", "census", "census_lines", "combined_lines")
 
 
 def data_root() -> str:

@@ -11,11 +11,14 @@ import os
 
 import pytest
 
+from civitas.plans import census_checks as CC
 from civitas.plans import census_load as CL
 from civitas.plans import census_reports as CR
 from civitas.plans import weblog_activity as WA
 from civitas.plans import weblog_ingest as WI
+from civitas.plans import weblog_referrers as WF
 from civitas.plans import weblog_reports as WR
+from civitas.plans import weblog_visitors as WV
 from civitas.streaming import weblog as WS
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
@@ -84,6 +87,17 @@ CASES = {
     "census_sex_ratio_by_district": (CR.census_sex_ratio_by_district, CR.SEX_RATIO_BY_DISTRICT_SQL, False),
     "log_resource_spellings": (WR.log_resource_spellings, WR.RESOURCE_SPELLINGS_SQL, False),
     "log_error_rates_by_hour": (WR.log_error_rates_by_hour, WR.ERROR_RATES_BY_HOUR_SQL, False),
+    "weblog_combined_ingest": (WF.weblog_combined_ingest, WF.COMBINED_REQUESTS_SQL, False),
+    "log_bot_traffic_share": (WF.log_bot_traffic_share, WF.BOT_TRAFFIC_SHARE_SQL, False),
+    "log_broken_links": (WF.log_broken_links, WF.BROKEN_LINKS_SQL, False),
+    "log_referring_sites": (WF.log_referring_sites, WF.REFERRING_SITES_SQL, False),
+    "log_session_length_quantiles": (WV.log_session_length_quantiles, WV.SESSION_LENGTH_QUANTILES_SQL, False),
+    "log_host_retention": (WV.log_host_retention, WV.HOST_RETENTION_SQL, False),
+    "log_traffic_vs_usual": (WV.log_traffic_vs_usual, WV.TRAFFIC_VS_USUAL_SQL, False),
+    "census_register_update": (CL.census_register_update, CL.REGISTER_UPDATE_SQL, False),
+    "census_quality_report": (CC.census_quality_report, CC.QUALITY_REPORT_SQL, False),
+    "census_age_bands_by_district": (CR.census_age_bands_by_district, CR.AGE_BANDS_BY_DISTRICT_SQL, False),
+    "census_foreign_segregation": (CR.census_foreign_segregation, CR.FOREIGN_SEGREGATION_SQL, False),
 }
 
 DATASETS = ("sf0.01", "odd")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitas.functions.timefmt import log_timestamp, wall_clock_timestamp
-from civitas.operators.logparse import parse_log_lenient, parse_log_strict, strict_failures
+from civitas.operators.logparse import parse_log_combined, parse_log_lenient, parse_log_strict, strict_failures
 
 PREFIX = 'h1 - - [05/Mar/2024:01:02:03 -0400]'
 T = datetime.datetime(2024, 3, 5, 1, 2, 3)
@@ -111,3 +111,15 @@ def test_ansi_off_gives_same_parse(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
     assert [tuple(r)[1:] for r in got] == [c[1] for c in CASES]
+
+
+def test_combined_lines_keep_quoted_texts_as_written(spark):
+    # Made-up log lines; the last one has a quote that is not escaped.
+    first = 'h - - [05/Jul/2026:10:00:00 -0400] "GET /a HTTP/1.0" 200 10'
+    long = "x" * 50_000
+    cases = [(first, None, None), (f'{first} "-" ""', None, ""), (f'{first} "a \\" b" "c \\\\"', 'a \\" b', "c \\\\"),
+             (f'{first} "{long}" "{long}"', long, long), (f'{first} "a"', None, None), (f'{first} "a" b" "c"', None, None)]
+    lines = spark.createDataFrame([(i, line) for i, (line, _, _) in enumerate(cases)], "line_no int, value string")
+    rows = parse_log_combined(lines).orderBy("line_no").collect()
+    assert [(r.referrer, r.user_agent) for r in rows] == [(a, b) for _, a, b in cases]
+    assert [r.host for r in rows] == ["h", "h", "h", "h", "", ""]
