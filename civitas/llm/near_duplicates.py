@@ -15,6 +15,7 @@ n-grams that share a counter only cost time.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from civitas.session import run_folder
 from civitas.sources.files import stage
 
 COUNTER_BITS = 24
-COUNTERS_PER_ROW = 512
+COUNTERS_PER_ROW = 8192
 # Prefix n-grams that two documents must share: at least, and with many candidates.
 LEAST_SHARED, MOST_SHARED = 3, 8
 BLOCK_DOCS = 512  # documents compared with as many others in one task
@@ -112,6 +113,19 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list,
             yield ids, shingle_sets(texts, words)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counters in few bytes: most are small, so their high bytes, kept
+    together, take no room.  Beyond 65535 an n-gram is frequent, no matter how
+    frequent."""
+    pairs = np.minimum(counts, 65535).astype("<u2").view(np.uint8).reshape(-1, 2)
+    return zlib.compress(pairs.T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    low, high = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(2, -1).astype(np.uint64)
+    return low + 256 * high
+
+
 def shingle_counters(docs: DataFrame, words: int, bits: int = COUNTER_BITS) -> np.ndarray:
     """How many documents hold the n-grams of each of ``2**bits`` counters."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,23 +137,21 @@ def shingle_counters(docs: DataFrame, words: int, bits: int = COUNTER_BITS) -> n
         for start in range(0, len(used), 1000):
             part = used[start:start + 1000]
             yield pa.RecordBatch.from_pydict({"place": pa.array(part.astype(np.int32)),
-                                              "counts": pa.array([rows[i].tobytes() for i in part], pa.binary())})
+                                              "counts": pa.array([_packed(rows[i]) for i in part], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for place, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[place] = total.get(place, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.uint64)
-        # Beyond 65535 an n-gram is frequent, no matter how frequent.
+                total[place] = total.get(place, 0) + _unpacked(counts)
         if total:
             yield pa.RecordBatch.from_pydict({"place": pa.array([*total], pa.int32()),
-                                              "counts": pa.array([np.minimum(c, 65535).astype(np.uint16).tobytes() for c in total.values()],
-                                                                 pa.binary())})
+                                              "counts": pa.array([_packed(c) for c in total.values()], pa.binary())})
 
     schema = "place int, counts binary"
     counters = np.zeros(((1 << bits) // COUNTERS_PER_ROW, COUNTERS_PER_ROW), dtype=np.uint16)
     for place, counts in docs.mapInArrow(count, schema).repartition("place").mapInArrow(add, schema).collect():
-        counters[place] = np.frombuffer(counts, dtype=np.uint16)
+        counters[place] = _unpacked(counts)
     return counters.ravel()
 
 
@@ -281,20 +293,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Documents that share a prefix n-gram meet in the group of the smallest among them.
     # One that shares fewer than any partner would ask for has no partner.
     fewest = F.ceil(F.col("n_shingles") * (percent * percent / 10_000))
-    grams = distinct.select("doc_id", F.least("shared", F.lit(LEAST_SHARED), fewest).alias("least"), F.explode("prefix").alias("gram"))
+    least = F.least("shared", F.lit(LEAST_SHARED), fewest)
+    grams = distinct.select("doc_id", F.explode("prefix").alias("gram"))
     lists = grams.groupBy("gram").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other")).where("leader < other")
-    members = stage(grams.join(lists, "gram").groupBy("doc_id", "least").agg(F.collect_set("leader").alias("leaders"), F.count("*").alias("n"))
-                    .where("n >= least").select("doc_id", F.explode("leaders").alias("leader")), f"{folder}/members")
+    # From here on a prefix holds only what some other document's prefix holds too.
+    members = stage(grams.join(lists, "gram").groupBy("doc_id")
+                    .agg(F.collect_set("leader").alias("leaders"), F.collect_list("gram").alias("prefix"))
+                    .join(distinct.drop("prefix"), "doc_id").where(F.size("prefix") >= least), f"{folder}/members")
+    places = members.select("doc_id", F.explode("leaders").alias("leader"))
 
     # A large group is cut into blocks, and every two blocks meet in a task of their own.
-    blocks = members.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select(
+    blocks = places.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select(
         "leader", F.ceil(F.col("n") / BLOCK_DOCS).cast("int").alias("blocks"))
-    meetings = (members.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    meetings = (places.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select("leader", "doc_id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                         # Two blocks of a large group have a task of their own; small groups share one.
                         F.when(F.col("blocks") > 1, F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")))
-                        .otherwise(F.pmod(F.xxhash64("leader"), F.lit(1 + members.count() // TASK_DOCS))).alias("task")))
+                        .otherwise(F.pmod(F.xxhash64("leader"), F.lit(1 + places.count() // TASK_DOCS))).alias("task")))
 
     def columns(frame: pd.DataFrame) -> dict[str, np.ndarray]:
         return {name: frame[name].to_numpy() for name in frame}
@@ -313,7 +329,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return pd.DataFrame(pairs, columns=["a", "b"], dtype=np.int64)
 
     # First by prefixes alone; whole sets are made and moved only for documents with candidates.
-    proposed = stage(meetings.join(distinct, "doc_id").groupBy("task").applyInPandas(
+    proposed = stage(meetings.join(members.drop("leaders"), "doc_id").groupBy("task").applyInPandas(
         propose, "leader bigint, doc_id bigint, own int, low int, high int, task bigint"), f"{folder}/proposed")
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
     bits = proposed.groupBy(F.shiftright(slot, 6).alias("word")).agg(
