@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civitas.operators import census as C
 from civitas.plans.census_exercises import exercise_reports
-from civitas.plans.census_load import VALID_RECORD_PATTERN, load_census_lines, load_rejects
+from civitas.plans.census_load import load_census_lines, load_rejects
 from civitas.plans.census_reports import women_by_age
 from civitas.sources.delimited import CENSUS_HEADER
 
@@ -71,10 +71,11 @@ def test_rejects_flag_invalid_records_but_not_the_header(spark):
                '',
                '"1";"A";"2";"B";"100";"3";"1.5";"2";"3";"4"',
                '"1";"A;B";"2";"B";"100";"3";"";"  2 ";;"4"']
+    # The whole line must be a record, to its last character.
+    records += [records[0] + "\n", "x" + records[0]]
     lines = _export(spark, records, CENSUS_HEADER)
     bad = sorted(r.line_no for r in load_rejects(lines).collect())
-    assert bad == [3, 4, 5, 6]
-    assert VALID_RECORD_PATTERN.startswith("^") and VALID_RECORD_PATTERN.endswith("$")
+    assert bad == [3, 4, 5, 6, 8, 9]
 
 
 def test_neighbourhood_pairs_and_names(spark):
