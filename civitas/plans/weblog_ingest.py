@@ -65,13 +65,15 @@ def export_lenient_csv(spark: SparkSession, tables_dir: str, out: str, stage_dir
     """Parse leniently and export the seven fields as comma-separated files
     with a header row; fails, writing nothing, if ``out`` exists.
 
-    The parsed table is stored once under ``stage_dir``; the export and the
-    returned table both read it, so the log is parsed a single time.
+    The parsed table is stored once under ``stage_dir``, with the requests per
+    protocol beside it (``protocol_counts``); the export, the report and the
+    returned table all read it, so the log is parsed a single time.
     """
     if _exists(spark, out):
         raise FileExistsError(f"export target already exists: {out}")
     parsed = stage(lenient_requests(spark, tables_dir), f"{stage_dir}/lenient_requests")
     write_csv(parsed.select(*PARSED_FIELDS), out, header=True, mode="errorifexists")
+    stage(count_by(parsed, "protocol"), f"{stage_dir}/protocol_counts")
     return parsed
 
 

@@ -63,6 +63,8 @@ def test_lenient_export_refuses_existing_target(spark, scratch_dir):
     with open(os.path.join(target, files[0])) as fh:
         assert fh.readline().strip() == "host,timestamp,method,resource,protocol,status,size"
     assert parsed.count() == spark.read.parquet(os.path.join(_tables(), "access_lines.parquet")).count()
+    report = spark.read.parquet(os.path.join(scratch_dir, "stage1", "protocol_counts"))
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, WI.log_protocol_counts_lenient(spark, _tables()).collect()))
     with pytest.raises(Exception):
         WI.export_lenient_csv(spark, _tables(), target, os.path.join(scratch_dir, "stage2"))
 
