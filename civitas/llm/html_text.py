@@ -137,16 +137,33 @@ def _nearness(left: list, right: list) -> tuple[int, int]:
 
 
 def main_text(lines: list[tuple[str, str]], neighbours: list[list[tuple[str, str]]]) -> str:
-    """The main text of a page, given its lines and those of its neighbours, nearest first."""
-    if any(part == "main" for part, _ in lines):
-        return " ".join(text for part, text in lines if part == "main")
+    """The main text of a page, given its lines and those of its neighbours, nearest first.
+
+    ``main`` lines stay, and so do ``open`` lines that a neighbour doesn't
+    share.  If no neighbour can tell, ``open`` lines go only where ``main``
+    lines hold most of the text.
+    """
+    main = [text for part, text in lines if part == "main"]
     own = [text for part, text in lines if part == "open"]
-    size = sum(map(len, own))
-    for neighbour in neighbours:
-        shared = shared_lines(own, [text for part, text in neighbour if part == "open"])
-        if shared and sum(len(own[i]) for i in shared) <= COPY_SHARE * size:
-            return " ".join(text for i, text in enumerate(own) if i not in shared)
-    return " ".join(own)
+    main_size, own_size = sum(map(len, main)), sum(map(len, own))
+    shared, compared = set(), False
+    for neighbour in filter(None, neighbours if own else []):
+        found = shared_lines(own, [text for part, text in neighbour if part == "open"])
+        theirs = {text for part, text in neighbour if part == "main"}
+        same = sum(len(own[i]) for i in found) + sum(len(text) for text in main if text in theirs)
+        if same <= COPY_SHARE * (main_size + own_size):
+            compared = True
+            if found:
+                shared = found
+                break
+    if not compared and main_size > own_size:
+        shared = set(range(len(own)))
+    kept, place = [], 0
+    for part, text in lines:
+        if part == "main" or part == "open" and place not in shared:
+            kept.append(text)
+        place += part == "open"
+    return " ".join(kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -156,7 +173,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     white space in a block turned into one space, blocks joined by one space.
     A null or empty page gives an empty text; a page without a neighbour, or
     whose neighbours are all copies of it, keeps all lines that HTML does not
-    set aside; repeated rows are returned each.  Hosts with many pages are
+    set aside, or only its ``article`` and ``main`` if they hold most of them; repeated rows are returned each.  Hosts with many pages are
     searched for neighbours in groups of a few hundred.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +181,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
                 lines = [PageLines.of(html.as_py()) for html in rows.column(2)]
-                # Settled lines are dropped here already; only the others go on.
-                kept = [[x for x in page if x[0] == ("main" if any(p == "main" for p, _ in page) else "open")] for page in lines]
+                # Lines set aside are dropped here already; only the others go on.
+                kept = [[x for x in page if x[0] != "aside"] for page in lines]
                 yield pa.RecordBatch.from_pydict({
                     "page_id": rows.column(0), "url": rows.column(1),
                     "host": rows.column(3),

@@ -188,6 +188,16 @@ def test_main_text_of_pages(spark):
     assert main_text(copy, [copy]) == "same words"  # a copy of the page tells nothing
 
 
+def test_text_beside_an_article_is_compared_with_neighbours(spark):
+    page = "<body><div>Top menu</div><article>Teaser {0}</article><div>The long story number {0} in a plain block</div><div>All rights reserved</div>"
+    pages = [(i, f"http://a.example/{i}", page.format(i)) for i in range(3)] + [(9, "http://b.example/", page.format(9))]
+    got = dict(extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).select("page_id", "text").collect())
+    assert [got[i] for i in range(3)] == [f"Teaser {i} The long story number {i} in a plain block" for i in range(3)]
+    assert "The long story number 9" in got[9]  # nothing to compare with, and the article holds little of the text
+    notice, other = [("main", "A story"), ("open", "Notice")], [("main", "Another one"), ("open", "Notice")]
+    assert main_text(notice, [notice, other]) == "A story"
+
+
 def test_quality_keeps_trusted_kind_and_drops_noise(spark):
     rng = random.Random(8)
     good = [" ".join("".join(rng.choices(["the", "ing", "er", "an"], k=2)) for _ in range(40)) for _ in range(100)]
