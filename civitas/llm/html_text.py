@@ -24,13 +24,14 @@ NEIGHBOURS = 4
 COPY_SHARE = 0.8  # a neighbour that shares more than this of a page's text is a copy of it
 
 MAIN = {"article", "main"}
-ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "select", "textarea", "head", "script", "style",
+ASIDE = {"nav", "footer", "aside", "dialog", "menu", "button", "select", "textarea", "head", "script", "style",
          "noscript", "template", "iframe", "svg", "object"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
-# Words in a class or id that name parts beside the main text.
-ASIDE_NAMES = re.compile(r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|menu|breadcrumbs?|sidebar|footer|"
+# Class names and ids, made of these words alone, that name parts beside the main text.
+ASIDE_NAMES = re.compile(r"(?:(?:^|[_-])(?:ads?|advert\w*?|sponsor\w*?|promo\w*?|banner|nav|navbar|menu|breadcrumbs?|sidebar|footer|"
                          r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|"
-                         r"disqus)($|[\s_-])", re.I)
+                         r"disqus)(?=$|[_-]))+", re.I)
+NAMED_BY_ID = {"div", "ul"}  # the ids of headings, sections and others are link targets
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -41,7 +42,11 @@ CLOSES = {"li": {"li"}, "p": {"p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}
 
 class PageLines(HTMLParser):
     """Splits a page into lines of text, each with the part it stands in:
-    ``main``, ``aside`` or ``open`` (nothing says which)."""
+    ``main``, ``aside`` or ``open`` (nothing says which).
+
+    A form, or a name such as ``banner``, may also wrap the whole page.  So
+    ``article`` and ``main`` count inside it, and if a page has no text but
+    in such wrappers, that text is ``open``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -55,7 +60,8 @@ class PageLines(HTMLParser):
         page.feed(html or "")
         page.close()
         page._end_line()
-        return page.lines
+        wrapped = "aside" if any(part in ("main", "open") for part, _ in page.lines) else "open"
+        return [(wrapped if part == "wrapped" else part, text) for part, text in page.lines]
 
     def _part(self) -> str:
         return self.elements[-1][1] if self.elements else "open"
@@ -74,13 +80,16 @@ class PageLines(HTMLParser):
         if self.elements and self.elements[-1][0] in CLOSES.get(tag, ()):
             self.elements.pop()
         part, own = self._part(), dict(attributes)
-        names = f"{own.get('class') or ''} {own.get('id') or ''}"
-        if (tag in ASIDE or own.get("role") in ASIDE_ROLES or "hidden" in own
-                or tag == "header" and part != "main" or tag not in MAIN | {"html", "body"} and ASIDE_NAMES.search(names)
-                or tag in MAIN and part == "main" and ASIDE_NAMES.search(names)):
+        names = (own.get("class") or "").split() + ([own.get("id") or ""] if tag in NAMED_BY_ID else [])
+        named = tag not in {"html", "body"} and any(map(ASIDE_NAMES.fullmatch, names))
+        if (part == "aside" or tag in ASIDE or own.get("role") in ASIDE_ROLES or "hidden" in own
+                or tag == "header" and part != "main"):
             part = "aside"
-        elif tag in MAIN and part == "open":
-            part = "main"
+        elif tag in MAIN and part != "main":
+            # Inside an article, what a wrapper holds are teasers or comments.
+            part = "wrapped" if part == "wrapped" and any(t == "article" for t, _ in self.elements) else "main"
+        elif tag == "form" or named:
+            part = "wrapped"
         if tag in INLINE and part != self._part():
             self._end_line()
         self.elements.append((tag, part))

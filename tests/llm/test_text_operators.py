@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from civitas.llm.chat import format_chats, learn_roles
 from civitas.llm.decontamination import find_leaks
-from civitas.llm.html_text import extract_main_text, main_text, shared_lines
+from civitas.llm.html_text import PageLines, extract_main_text, main_text, shared_lines
 from civitas.llm.language import language_prototypes, with_language
 from civitas.llm.near_duplicates import near_duplicates
 from civitas.llm.packing import pack_documents, plan_sequences
@@ -198,6 +198,21 @@ def test_text_beside_an_article_is_compared_with_neighbours(spark):
     assert main_text(notice, [notice, other]) == "A story"
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<div class="layout no-sidebar"><article>Story</article></div>', "Story"),
+    ('<div id="with-sidebar"><p>Story</div>', "Story"),
+    ('<form><div>Name</div><main>Story</main></form>', "Story"),
+    ('<form><div>Story</div></form>', "Story"),
+    ('<div class="banner"><article>Story</article></div>', "Story"),
+    ('<article>A<section id="related-work">B</section><h2 id="social-history">C</h2><h2 id="comments">D</h2></article>', "A B C D"),
+    ('<article>A<div class="related"><article>Teaser</article></div><form>Your mail</form></article>', "A"),
+    ('<article>A</article><div class="box cookie-banner">We</div><div id="comments">First</div>', "A"),
+    ('<nav><article>Link</article></nav><p>Story', "Story"),
+])
+def test_wrappers_do_not_discard_the_article(html, text):
+    assert " ".join(t for part, t in PageLines.of(html) if part != "aside") == text
+
+
 def test_quality_keeps_trusted_kind_and_drops_noise(spark):
     rng = random.Random(8)
     good = [" ".join("".join(rng.choices(["the", "ing", "er", "an"], k=2)) for _ in range(40)) for _ in range(100)]
