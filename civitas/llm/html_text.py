@@ -11,6 +11,7 @@ made for navigation, adverts, forms or scripts never count as text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGES_PER_GROUP = 500  # pages of one host that look for neighbours among each other
+PAGES_PER_RUN = 500  # pages of one host, in order of their paths, that one task compares
 NEIGHBOURS = 4
 COPY_SHARE = 0.8  # a neighbour that shares more than this of a page's text is a copy of it
 
@@ -137,6 +138,12 @@ def _path(url: str | None) -> list[tuple[int, str]]:
     return [(int(x), "") if x.isdecimal() else (-1, x) for x in re.split(r"(\d{1,18})", path)]
 
 
+def _place(url: str | None, page_id: int | None) -> str:
+    """Sorts the pages of a host by path, then by id."""
+    path = "\0".join(text if number < 0 else f"{number:018d}" for number, text in _path(url))
+    return f"{path}\0\0{(-1 if page_id is None else page_id) + (1 << 63):020d}"
+
+
 def _nearness(left: list, right: list) -> tuple[int, int]:
     """Smaller is nearer: fewest parts after the first difference, then the
     smallest step where two numbers differ."""
@@ -175,6 +182,64 @@ def main_text(lines: list[tuple[str, str]], neighbours: list[list[tuple[str, str
     return " ".join(kept)
 
 
+def host_runs(pages: DataFrame) -> dict[str, list[tuple[str, str, str]]]:
+    """Where to cut the hosts that have more than ``PAGES_PER_RUN`` pages.
+
+    ``pages`` has ``page_id``, ``url`` and ``host``.  Each cut has the place of
+    the first page after it, of the first of the ``NEIGHBOURS`` pages before
+    it, and of the last of as many pages after it.
+    """
+    size, beside = PAGES_PER_RUN, NEIGHBOURS
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_place(url, page_id) for page_id, url in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(found, pa.string())], ["host", "place"])
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first and last pages of each run, in order."""
+        host, run = None, []
+
+        def ends() -> pa.RecordBatch:
+            kept = [i for i in range(len(run)) if i < beside or i >= len(run) - beside]
+            return pa.RecordBatch.from_pydict({"host": [host] * len(kept), "place": [run[i] for i in kept], "first": [i == 0 for i in kept]})
+
+        for batch in batches:
+            for own, place in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if run and (own != host or len(run) == size):
+                    yield ends()
+                    run = []
+                host = own
+                run.append(place)
+        if run:
+            yield ends()
+
+    large = pages.groupBy("host").count().where(F.col("count") > size).select("host")
+    ordered = (pages.join(F.broadcast(large), "host", "left_semi").select("page_id", "url", "host")
+               .mapInArrow(places, "host string, place string")
+               .repartitionByRange("host", "place").sortWithinPartitions("host", "place"))
+    found: dict[str, list[tuple[str, bool]]] = {}
+    for host, place, first in ordered.mapInArrow(edges, "host string, place string, first boolean").collect():
+        found.setdefault(host, []).append((place, first))
+    cuts = {}
+    for host, ends in found.items():
+        ends.sort()
+        cuts[host] = [(place, ends[max(0, i - beside)][0], ends[min(len(ends), i + beside) - 1][0])
+                      for i, (place, first) in enumerate(ends) if first and i]
+    return cuts
+
+
+def runs_of(place: str, cuts: list[tuple[str, str, str]]) -> list[int]:
+    """The run a page lies in, then those that need it as a neighbour."""
+    own = bisect_right(cuts, place, key=lambda cut: cut[0])
+    before, after = own, own
+    while before and place <= cuts[before - 1][2]:
+        before -= 1
+    while after < len(cuts) and place >= cuts[after][1]:
+        after += 1
+    return [own, *range(before, own), *range(own + 1, after + 1)]
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page (``page_id``, ``url``, ``html``).
 
@@ -182,8 +247,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     white space in a block turned into one space, blocks joined by one space.
     A null or empty page gives an empty text; a page without a neighbour, or
     whose neighbours are all copies of it, keeps all lines that HTML does not
-    set aside, or only its ``article`` and ``main`` if they hold most of them; repeated rows are returned each.  Hosts with many pages are
-    searched for neighbours in groups of a few hundred.
+    set aside, or only its ``article`` and ``main`` if they hold most of them; repeated rows are returned each.  Hosts with many pages are cut
+    into runs of a few hundred in order of their paths; the pages beside a cut
+    go to both sides, so the result is the same as without cuts.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,27 +258,33 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 lines = [PageLines.of(html.as_py()) for html in rows.column(2)]
                 # Lines set aside are dropped here already; only the others go on.
                 kept = [[x for x in page if x[0] != "aside"] for page in lines]
+                places = [_place(url, page_id) for page_id, url in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist())]
+                runs = [runs_of(place, cuts.get(host, [])) for place, host in zip(places, rows.column(3).to_pylist())]
+                sent = [(i, run, run == own[0]) for i, own in enumerate(runs) for run in own]
                 yield pa.RecordBatch.from_pydict({
-                    "page_id": rows.column(0), "url": rows.column(1),
-                    "host": rows.column(3),
+                    "page_id": rows.column(0), "url": rows.column(1), "host": rows.column(3), "place": pa.array(places, pa.string()),
                     "parts": pa.array([[p for p, _ in page] for page in kept], pa.list_(pa.string())),
-                    "lines": pa.array([[t for _, t in page] for page in kept], pa.list_(pa.string()))})
+                    "lines": pa.array([[t for _, t in page] for page in kept], pa.list_(pa.string())),
+                }).take(pa.array([i for i, _, _ in sent], pa.int32())).append_column(
+                    "run", pa.array([run for _, run, _ in sent], pa.int32())).append_column(
+                    "own", pa.array([own for _, _, own in sent], pa.bool_()))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         paths = [_path(url) for url in rows["url"]]
-        order = sorted(range(len(rows)), key=lambda i: (paths[i], rows["page_id"].iat[i]))
+        order = sorted(range(len(rows)), key=rows["place"].iat.__getitem__)
         lines = [list(zip(a, b)) for a, b in zip(rows["parts"], rows["lines"])]
         texts = [""] * len(rows)
         for at, i in enumerate(order):
+            if not rows["own"].iat[i]:
+                continue
             beside = order[max(0, at - NEIGHBOURS):at] + order[at + 1:at + 1 + NEIGHBOURS]
             beside.sort(key=lambda j: _nearness(paths[i], paths[j]))
             texts[i] = main_text(lines[i], [lines[j] for j in beside[:NEIGHBOURS]])
-        return rows[["page_id", "url"]].assign(text=texts)
+        return rows[["page_id", "url"]].assign(text=texts)[rows["own"]]
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://(?:[^@/?#]*@)?(?:www\.)?([^:/?#]*)", 1))
-    lines = (pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
-             .mapInArrow(split, "page_id bigint, url string, host string, parts array<string>, lines array<string>"))
-    groups = pages.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("groups"))
-    # Dealt by both columns; the join alone would leave a host's groups in one task.
-    return (lines.join(groups, "host").withColumn("group", F.pmod(F.xxhash64("page_id"), F.col("groups")))
-            .repartition("host", "group").groupBy("host", "group").applyInPandas(compare, "page_id bigint, url string, text string"))
+    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
+    cuts = host_runs(rows.drop("html"))
+    lines = rows.mapInArrow(split, "page_id bigint, url string, host string, place string, parts array<string>, lines array<string>, "
+                                   "run int, own boolean")
+    return lines.repartition("host", "run").groupBy("host", "run").applyInPandas(compare, "page_id bigint, url string, text string")

@@ -198,6 +198,20 @@ def test_text_beside_an_article_is_compared_with_neighbours(spark):
     assert main_text(notice, [notice, other]) == "A story"
 
 
+def test_cutting_a_host_into_runs_changes_no_text(spark, monkeypatch):
+    import civitas.llm.html_text as html_text
+    page = "<div>Series {}</div><div>Story {}, told at some length</div><div>Rights</div>"
+    pages = [(i, f"http://a.example/{i // 9}/{i % 9 // 2}", page.format(i // 9, i)) for i in range(150)]
+    pages += [(None, "http://a.example/3/1", page.format(3, "x"))] + [(7, pages[7][1], pages[7][2])] * 2
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(5)
+    whole = sorted(map(str, extract_main_text(table).collect()))
+    assert len(whole) == 153 and sum("Series" in row for row in whole) < 5  # shared only by the pages of one series
+    for size in (3, 20):
+        monkeypatch.setattr(html_text, "PAGES_PER_RUN", size)
+        assert len(html_text.host_runs(table.withColumn("host", F.lit("a")))["a"]) >= 150 // size - 1
+        assert sorted(map(str, extract_main_text(table).collect())) == whole
+
+
 @pytest.mark.parametrize("html, text", [
     ('<div class="layout no-sidebar"><article>Story</article></div>', "Story"),
     ('<div id="with-sidebar"><p>Story</div>', "Story"),
