@@ -119,9 +119,9 @@ def train_forest(labelled: DataFrame, trees: int = 40, depth: int = 6) -> Random
 
 def judge_findings(findings: DataFrame, forest: RandomForestClassificationModel | None, least: float = 0.5) -> DataFrame:
     """Findings with ``score``, the forest's vote for a secret, from ``least`` on.
-    Without a forest, every finding stays, with a null score."""
+    Without a forest, those stay that :func:`rule_labels` calls secrets, with a null score."""
     if forest is None:
-        return findings.withColumn("score", F.lit(None).cast("double"))
+        return rule_labels(findings).where("label = 1").select(*findings.columns, F.lit(None).cast("double").alias("score"))
     judged = forest.transform(findings.withColumn("vector", array_to_vector("features")))
     return judged.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= least).select(*findings.columns, "score")
 

@@ -253,6 +253,15 @@ def test_secrets_are_found_and_masked(spark, scratch_dir):
     assert [got[i].masked for i in range(40, 123)] == texts[40:123]
 
 
+def test_only_plain_secrets_go_when_nothing_trains_a_forest(spark, scratch_dir):
+    rng = random.Random(10)
+    clean = ["order 4929123412341234 came", f"sha {''.join(rng.choices('0123456789abcdef', k=40))}", "see /2026/07/01/harvest-report", "a covid-19-related text"]
+    token = "".join(rng.choices("0123456789abcdef", k=40))
+    for name, texts, expected in (("clean", clean, clean), ("secret", [f'token = "{token}"'], ['token = "[secret]"'])):
+        found = scan_secrets(docs(spark, texts), dictionary(tokenizer()), f"{scratch_dir}/{name}")
+        assert [r.masked for r in found.orderBy("doc_id").select(without_secrets().alias("masked")).collect()] == expected
+
+
 def test_roles_come_back_from_markers_and_order(spark):
     known = [(c, t, ("user", "assistant")[t % 2], "Why is that?" if t % 2 == 0 else "Because. " * 20) for c in range(20) for t in range(6)]
     model = learn_roles(spark.createDataFrame(known, "conv_id bigint, turn bigint, role string, text string"))
