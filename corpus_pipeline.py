@@ -21,16 +21,35 @@ from civitas.session import run_folder
 from civitas.sources.files import stage
 from civitas.sources.tables import read_table
 
+LEAST_TEXTS = 100  # labelled texts that a limit is learned from
+
 
 def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without any letter."""
+    """Drop documents without any letter, and those less like every known
+    language than labelled texts of their length ever are.
+
+    Short texts have low scores in any language, so each length, in powers of
+    two, has its own limit: half the score that 99 in 100 labelled texts reach.
+    Lengths with few labelled texts take the limit of the next shorter one.
+    Without labelled texts, every document with a letter stays.
+    """
+    prototypes = language_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    size = F.floor(F.log2(F.length("text"))).alias("size")
+    labelled = with_language(docs.where("lang is not null and length(text) > 0"), prototypes, [size]).where(F.col("lang_pred") != UNKNOWN)
+    limits = (labelled.groupBy("size").agg(F.percentile_approx("score", 0.01, 10_000).alias("score"), F.count("*").alias("texts"))
+              .where(F.col("texts") >= LEAST_TEXTS).orderBy("size").collect())
+    limit = F.lit(0.0)
+    for row in limits:
+        limit = F.when(F.col("size") >= row["size"], row["score"] / 2).otherwise(limit)
     rows = docs.select("text", F.struct("*").alias("document"))
-    return (with_language(rows, language_prototypes(docs), ["document"])
-            .where(F.col("lang_pred") != UNKNOWN).select("document.*"))
+    return (with_language(rows, prototypes, ["document", size])
+            .where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= limit)).select("document.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -30,3 +32,17 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, scratch_dir):
     assert key not in rows[3].text and "[secret]" in rows[3].text and rows[3].n_chars == len(rows[3].text)
     assert all(rows[i].text == texts[i] for i in rows if i != 3)
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()} == set(rows)
+
+
+def test_language_stage_rejects_unknown_languages_only(spark, scratch_dir):
+    rng = random.Random(2)
+
+    def text(syllables, n):
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(n))
+
+    known, other = ["the", "ing", "er", "an", "wh", "st"], ["ни", "ть", "щу", "ря"]
+    rows = [(i, text(known, 40), "en") for i in range(150)] + [(i, text(known, 40), None) for i in range(150, 170)]
+    rows += [(170, text(known, 1), None), (171, text(other, 40), None), (172, text(other, 40) + " the", None), (173, "12 3", None), (174, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    for labelled, kept in ((docs, range(171)), (docs.withColumn("lang", F.lit(None).cast("string")), range(173))):
+        assert sorted(r.doc_id for r in corpus_pipeline.identify_languages(spark, labelled, scratch_dir).collect()) == [*kept]
