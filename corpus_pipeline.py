@@ -52,10 +52,26 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
             .where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= limit)).select("document.*"))
 
 
+def drop_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that agree in id and text.  A text without an id
+    stays once, and only if no row with an id has it.
+
+    Only the hashes of texts are compared, so rows that occur once stay put.
+    """
+    text = [F.xxhash64("text"), F.hash("text")]
+    keyed = docs.withColumn("_key", F.concat_ws("/", "doc_id", *text))  # leaves out a null id
+    twice = keyed.groupBy("_key").count().where("count > 1").select("_key")
+    named = (docs.groupBy(F.concat_ws("/", *text).alias("_key")).agg(F.count("*").alias("rows"), F.count("doc_id").alias("ids"))
+             .where("ids > 0 and rows > ids").select("_key"))
+    once = keyed.join(twice.union(named), "_key", "left_anti")
+    first = keyed.join(twice.join(named, "_key", "left_anti"), "_key", "left_semi").dropDuplicates(["_key"])
+    return once.unionByName(first).select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates, that with the smallest id."""
     repeated = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return drop_repeated_rows(docs).join(repeated, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

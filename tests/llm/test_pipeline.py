@@ -46,3 +46,12 @@ def test_language_stage_rejects_unknown_languages_only(spark, scratch_dir):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     for labelled, kept in ((docs, range(171)), (docs.withColumn("lang", F.lit(None).cast("string")), range(173))):
         assert sorted(r.doc_id for r in corpus_pipeline.identify_languages(spark, labelled, scratch_dir).collect()) == [*kept]
+
+
+def test_one_row_stays_of_repeated_rows(spark, scratch_dir):
+    rng = random.Random(3)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, b), (4, c), (None, c), (None, d), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, a), (2, b), (4, c), (None, d)]
