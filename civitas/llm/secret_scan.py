@@ -1,6 +1,7 @@
 """Find credentials in text and weed out false positives with a random forest.
 
-Every long run of letters and digits that looks unlike a word is a finding.
+Every long run of letters and digits that looks unlike a word is a finding, and
+so is any value given to a name such as ``password``, ``token`` or ``key``.
 The forest judges it by its length, how its characters follow each other, how
 much of it dictionary words cover, whether it stands in a path, and the words
 beside it.  It learns from findings that are labelled.
@@ -21,10 +22,16 @@ from pyspark.sql import functions as F
 from civitas.sources.files import stage
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{12,}={0,2}")
+SECRET_NAMES = ("key", "token", "secret", "password", "passwd", "passphrase", "passcode", "pwd", "credential")
+# A value in quotes, or else up to a space, a quote, closing punctuation or the next assignment.
+ASSIGNED = re.compile(r"""(?:(?<![A-Za-z])(?i:password|passwd|passphrase|passcode|pwd|(?:api|auth|access|private|secret)?(?:token|key)|secret|credentials?)
+                          |(?<=[a-z0-9])(?:Password|Token|Secret|Key))[0-9]*["'`]?\]?[ \t]*(?::=|=>|==?|:)[ \t]*
+                          (?:(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])+)(?P=quote)
+                          |(?P<bare>(?:(?![,;&.)\]}]+(?:\s|$)|[,;&][\w.-]+=)[^\s"'`<>])+))""", re.X)
 # Publicly documented beginnings of cloud, code-hosting, chat and payment credentials.
 KNOWN_FORMAT = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ")
 BESIDE = 40  # characters looked at on either side
-SECRET_WORDS = ("key", "token", "secret", "password", "passwd", "pwd", "auth", "bearer", "credential", "apikey", "private")
+SECRET_WORDS = (*SECRET_NAMES, "auth", "bearer", "private")
 OTHER_WORDS = ("sha", "md5", "hash", "commit", "checksum", "digest", "etag", "uuid", "guid", "revision", "version", "build",
                "order", "isbn", "phone", "card", "account", "id")
 FEATURES = ("length", "entropy", "kind_changes", "vowel_steps", "digits", "capitals", "hexadecimal", "dictionary", "in_path",
@@ -56,7 +63,7 @@ def finding_features(text: str, start: int, end: int, words: frozenset[str]) ->
     beside = re.findall(r"[a-z0-9]+", before.lower())[-3:]
     mark = before.rstrip(" \"'`")[-1:]
     return [float(x) for x in (
-        len(value), -(share * np.log2(share)).sum(), sum(a != b for a, b in zip(kinds, kinds[1:])) / (len(value) - 1),
+        len(value), -(share * np.log2(share)).sum(), sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, len(value) - 1),
         sum(a != b for a, b in zip(vowels, vowels[1:])) / max(1, len(vowels) - 1), kinds.count("9") / len(value),
         kinds.count("A") / len(value), bool(re.fullmatch("[0-9a-fA-F]+", value)), covered / len(value),
         "/" in value or before[-1:] in ("/", "\\", ".") or text[end:end + 1] in ("/", "\\"), mark in ("=", ":") and bool(mark),
@@ -65,6 +72,22 @@ def finding_features(text: str, start: int, end: int, words: frozenset[str]) ->
         bool(KNOWN_FORMAT.match(value)))]
 
 
+def candidate_places(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate, in order; none overlap."""
+    places, lower = [], text.lower()
+    if any(map(lower.__contains__, SECRET_NAMES)):
+        places = [match.span("quoted" if match["quoted"] else "bare") for match in ASSIGNED.finditer(text)]
+    given = iter([*places, (len(text), len(text))])
+    start, end = next(given)
+    for match in CANDIDATE.finditer(text):
+        value = match.group()
+        while end <= match.start():
+            start, end = next(given)
+        if match.end() <= start and (any(map(value.__contains__, "0123456789")) or len(value) >= 16 and not value.isalpha()):
+            places.append(match.span())
+    return sorted(places)
+
+
 def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
     """All findings in ``text``, once for each different text, whose hash is
     ``key``: places ``start`` and ``end``, and ``features``."""
@@ -73,10 +96,7 @@ def find_candidates(docs: DataFrame, words: frozenset[str]) -> DataFrame:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
-                for match in CANDIDATE.finditer(text):
-                    value = match.group()
-                    if any(map(value.__contains__, "0123456789")) or len(value) >= 16 and not value.isalpha():
-                        rows.append((key, *match.span(), finding_features(text, *match.span(), words)))
+                rows += [(key, *place, finding_features(text, *place, words)) for place in candidate_places(text)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
                     (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.float64())))], ["key", "start", "end", "features"])
@@ -93,15 +113,16 @@ def rule_labels(findings: DataFrame) -> DataFrame:
     """Label the findings that are plain to see, for want of labels by people.
 
     1: a random-looking value of a documented credential format, or given to a
-    name such as ``token`` or ``password``.  0: digits only, mostly dictionary words, or a value beside a
+    name such as ``token`` or ``password`` and unlike a single word.  0: digits only, mostly dictionary words, or a value beside a
     word such as ``sha`` or ``version``.  Others stay unlabelled.
     """
     def of(name: str) -> Column:
         return F.col("features")[FEATURES.index(name)]
 
     random = (of("entropy") > 2.8) & (of("dictionary") < 0.5) & (of("digits") < 1)
+    no_word = (of("digits") > 0) | (of("kind_changes") > 0.3) | (of("length") >= 16)
     return findings.withColumn("label", F.when(
-        random & ((of("known_format") == 1) | (of("assigned") == 1) & (of("secret_word") == 1)), 1.0)
+        random & ((of("known_format") == 1) | (of("assigned") == 1) & (of("secret_word") == 1) & no_word), 1.0)
                                .when((of("digits") == 1) | (of("dictionary") >= 0.7) | (of("other_word") == 1), 0.0)
                                ).where(F.col("label").isNotNull())
 

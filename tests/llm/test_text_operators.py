@@ -23,7 +23,7 @@ from civitas.llm.language import language_prototypes, with_language
 from civitas.llm.near_duplicates import near_duplicates
 from civitas.llm.packing import pack_documents, plan_sequences
 from civitas.llm.quality import score_quality
-from civitas.llm.secret_scan import dictionary, scan_secrets, without_secrets
+from civitas.llm.secret_scan import candidate_places, dictionary, scan_secrets, without_secrets
 from civitas.llm.token_counts import MARK, PieceCounter, count_tokens, vocabulary_pieces
 from civitas.llm.vector_search import top_products
 from civitas.llm.wordids import WordIds
@@ -253,6 +253,19 @@ def test_secrets_are_found_and_masked(spark, scratch_dir):
     assert [got[i].masked for i in range(40, 123)] == texts[40:123]
 
 
+def test_values_given_to_secret_names_are_judged_whatever_their_form(spark, scratch_dir):
+    rng = random.Random(11)
+    tokens = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(80)]
+    texts = [f'set token = "{t}" here' for t in tokens[:40]] + [f"sha {t} of version" for t in tokens[40:]]
+    texts += [f"order {rng.randrange(10**15, 10**16)} came" for _ in range(40)]
+    short = ['password = "S3cr!t#2024" ok', "db_password: k7#Rw2xq, next", "PWD=qzjxkvwpbtrmhgfd&user=ann"]
+    clean = ["password: required", "The key: patience.", "token count: 512", "monkey: banana"]
+    found = scan_secrets(docs(spark, texts + short + clean), dictionary(tokenizer()), scratch_dir)
+    got = [r.masked for r in found.orderBy("doc_id").select(without_secrets().alias("masked")).collect()]
+    assert got[120:] == ['password = "[secret]" ok', "db_password: [secret], next", "PWD=[secret]&user=ann", *clean]
+    assert candidate_places("0123456789abcdef key=1 pwd='a b' x") == [(0, 16), (21, 22), (28, 31)]
+
+
 def test_only_plain_secrets_go_when_nothing_trains_a_forest(spark, scratch_dir):
     rng = random.Random(10)
     clean = ["order 4929123412341234 came", f"sha {''.join(rng.choices('0123456789abcdef', k=40))}", "see /2026/07/01/harvest-report", "a covid-19-related text"]
