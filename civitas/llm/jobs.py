@@ -19,10 +19,14 @@ from civitas.llm.language import language_prototypes, with_language
 from civitas.llm.near_duplicates import near_duplicates
 from civitas.llm.packing import pack_documents
 from civitas.llm.quality import score_quality
+from civitas.llm.quality_rules import ALL_RULES, LENGTH_AND_REPETITION, passes, rule_ledger
 from civitas.llm.secret_scan import dictionary, scan_secrets
+from civitas.llm.source_divergence import source_divergences
 from civitas.llm.token_counts import count_tokens
 from civitas.llm.vector_search import top_products
+from civitas.llm.whitening import whiten
 from civitas.session import run_folder
+from civitas.sources.files import stage
 from civitas.sources.tables import read_table
 
 
@@ -57,11 +61,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_language(docs, prototypes, ["doc_id", held_out().alias("held_out")])
 
 
+def finite_vectors(rows: DataFrame) -> DataFrame:
+    """The ``embeddings`` whose vector holds finite numbers only."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return rows.where(F.col("embedding").isNotNull() & finite)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products for every fiftieth vector, in 1/256 steps."""
-    rows = read_table(spark, tables_dir, "embeddings")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = rows.where(F.col("embedding").isNotNull() & finite).select(
+    vectors = finite_vectors(read_table(spark, tables_dir, "embeddings")).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
@@ -100,3 +108,22 @@ def conversation_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speaker and canonical form of every turn, learned from three conversations in four."""
     turns = read_table(spark, tables_dir, "conversations")
     return format_chats(turns, learn_roles(turns.where(~held_out("conv_id"))))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measurements of every document and whether it passes all quality rules."""
+    folder = run_folder(spark, "quality_rules")
+    ledger = stage(rule_ledger(read_table(spark, tables_dir, "documents")), f"{folder}/ledger")
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~passes(LENGTH_AND_REPETITION)).alias("base_failed"), passes(ALL_RULES).alias("kept"), "failures")
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's use of words differs from the other sources of its language."""
+    return source_divergences(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in steps of 1/64, on their 32 strongest directions."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    return whiten(finite_vectors(read_table(spark, tables_dir, "embeddings")).select("vec_id", steps.alias("vector")))
