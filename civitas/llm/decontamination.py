@@ -11,13 +11,14 @@ shared run, and the run is mapped back to places in the original text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civitas.session import run_folder
 from civitas.sources.files import stage
@@ -94,10 +95,10 @@ def _normal(text: str | None) -> str:
     return f" {b' '.join(words).decode()} " if words else " "
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Search all ``docs`` (``doc_id``, ``text``) for ``items`` (``item_id``, ``text``).
+def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Search the ``text`` of all ``docs`` for ``items`` (``item_id``, ``text``).
 
-    Returns one row per document: ``doc_id``, ``n_words``, ``item_ids`` (items
+    Returns one row per document: the columns to ``keep``, ``n_words``, ``item_ids`` (items
     sharing a run of ``window`` words, or the whole item where it is shorter)
     and ``hits`` (each word inside such a run, with its character places in
     the original text).  Null and empty texts have no words; items without
@@ -109,32 +110,33 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
         F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     passes = max(1, -(-chars // AUTOMATON_CHARS))
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    rows = docs.select(*keep, F.col("text").cast("string").alias("_text"))
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number) if passes > 1 else items
         last = number == passes - 1
-        found = _search(rows, [tuple(r) for r in part.collect()], window, keep_text=not last)
+        found = _search(rows, [tuple(r) for r in part.collect()], window, list(keep), keep_text=not last)
         rows = found if last else stage(found, f"{run_folder(docs.sparkSession, 'decontamination')}/{number}")
     return rows
 
 
-def _search(rows: DataFrame, items: list[tuple[int, str]], window: int, keep_text: bool) -> DataFrame:
+def _search(rows: DataFrame, items: list[tuple[int, str]], window: int, keep: list[str], keep_text: bool) -> DataFrame:
     """One pass over the documents; adds to what earlier passes have found."""
     earlier = "hits" in rows.columns
+    kept = keep + ["_text"] * keep_text
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = LeakFinder(items, window)
         for batch in batches:
-            found = [finder.find(text.as_py()) for text in batch.column("text")]
+            found = [finder.find(text.as_py()) for text in batch.column("_text")]
             if earlier:
                 old = zip(found, batch.column("item_ids").to_pylist(), batch.column("hits").to_pylist())
                 found = [(n, sorted({*a, *ids}), sorted({*b, *(tuple(h.values()) for h in hits)}))
                          for (n, a, b), ids, hits in old]
             hits = [[dict(zip(("word", "start", "end"), h)) for h in f[2]] for f in found]
-            columns = {"doc_id": batch.column("doc_id")} | ({"text": batch.column("text")} if keep_text else {})
+            columns = {name: batch.column(name) for name in kept}
             columns |= {"n_words": pa.array([f[0] for f in found], pa.int64()),
                         "item_ids": pa.array([f[1] for f in found], pa.list_(pa.int64())),
                         "hits": pa.array(hits, HITS)}
             yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.mapInArrow(search, f"doc_id bigint, {'text string, ' * keep_text}{FOUND}")
+    return rows.mapInArrow(search, StructType(rows.select(*kept).schema.fields + StructType.fromDDL(FOUND).fields))

@@ -20,7 +20,7 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 # Texts turned into profiles at once, and at most so many characters of them.
 TEXTS_AT_ONCE, CHARS_AT_ONCE = 256, 1_000_000
-TRIPLES_AT_ONCE = 16_384
+TRIPLES_AT_ONCE = 4096
 
 
 class Profiles:

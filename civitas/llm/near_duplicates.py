@@ -35,7 +35,7 @@ LEAST_SHARED, MOST_SHARED = 3, 8
 BLOCK_DOCS = 512  # documents compared with as many others in one task
 TASK_DOCS = 2000  # documents of small groups compared in one task
 FILTER_BITS = 24  # of the bitmap that tells which documents' sets are wanted
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 250_000
 COLUMNS_AT_ONCE = 8192
 
 _random = np.random.default_rng(20260701)

@@ -15,18 +15,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitas.llm.wordids import word_ids
+from civitas.llm.wordids import WordIds
 from civitas.session import run_folder
 from civitas.sources.files import stage
 
+BYTES_AT_ONCE = 4_000_000  # of texts tokenized in one call
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, nth bigint"
 PLACED = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``BYTES_AT_ONCE`` of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // BYTES_AT_ONCE, prepend=-1)).tolist()
+    for start, end in zip(starts, starts[1:] + [batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Tokenize whole documents and cut those longer than ``capacity``.
 
@@ -37,11 +47,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     closing = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, seen = word_ids(tokenizer_file), np.zeros(capacity + 1, dtype=np.int64)
+        table, seen = WordIds(tokenizer_file), np.zeros(capacity + 1, dtype=np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for rows in _parts(batch):
                 out: list[tuple] = []
                 for doc, ids in zip(rows.column(0).to_pylist(), table.encode(rows.column(1).to_pylist())):
                     ids += closing

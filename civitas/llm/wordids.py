@@ -1,8 +1,8 @@
 """Token ids of whole texts, one word at a time.
 
 The word-level tokenizer never forms a token across white space, so a text's
-ids are the ids of its words, one after the other.  Words repeat, so each
-Python worker keeps the ids of words it has met; only new words are encoded.
+ids are the ids of its words, one after the other.  Words repeat, so a task
+keeps the ids of words it has met lately; only new words are encoded.
 """
 
 from __future__ import annotations
@@ -12,16 +12,9 @@ import unicodedata
 
 import numpy as np
 
-# Words kept by one worker before it starts afresh; about 150 bytes each.
-KEPT_WORDS = 1_000_000
-_tables: dict[str, "WordIds"] = {}
-
-
-def word_ids(tokenizer_file: str) -> "WordIds":
-    """This worker's table for ``tokenizer_file`` (shared by its tasks)."""
-    if tokenizer_file not in _tables:
-        _tables[tokenizer_file] = WordIds(tokenizer_file)
-    return _tables[tokenizer_file]
+# Words kept before those not met since the last such moment are forgotten;
+# about 150 bytes each, and up to twice as many are held.
+KEPT_WORDS = 100_000
 
 
 def _only_letters(word: bytes) -> bool:
@@ -44,13 +37,17 @@ class WordIds:
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
+            self.known, self.earlier = {}, self.known
         new = set().union(*split).difference(self.known)
+        met = new.intersection(self.earlier)
+        self.known.update(zip(met, map(self.earlier.__getitem__, met)))
+        new -= met
         if new:
             self._learn(new)
         known = self.known.__getitem__
