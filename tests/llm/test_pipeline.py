@@ -44,6 +44,8 @@ def test_language_stage_rejects_unknown_languages_only(spark, scratch_dir):
     rows = [(i, text(known, 40), "en") for i in range(150)] + [(i, text(known, 40), None) for i in range(150, 170)]
     rows += [(170, text(known, 1), None), (171, text(other, 40), None), (172, text(other, 40) + " the", None), (173, "12 3", None), (174, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    few = docs.where("lang is null or doc_id < 5")  # five labelled texts are enough to tell other languages
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_languages(spark, few, scratch_dir).collect()) == [*range(5), *range(150, 171)]
     for labelled, kept in ((docs, range(171)), (docs.withColumn("lang", F.lit(None).cast("string")), range(173))):
         assert sorted(r.doc_id for r in corpus_pipeline.identify_languages(spark, labelled, scratch_dir).collect()) == [*kept]
 
@@ -55,3 +57,16 @@ def test_one_row_stays_of_repeated_rows(spark, scratch_dir):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()
     assert sorted(map(tuple, kept), key=str) == [(1, a), (2, b), (4, c), (None, d)]
+
+
+def test_rows_without_an_id_are_judged_like_others(spark, scratch_dir):
+    rng = random.Random(4)
+    a, b, c, asked = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(4))
+    rows = [(None, a + " more"), (7, a), (None, b), (None, b + " more"), (None, f"{c} {asked}"), (None, None), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    spark.createDataFrame([(1, asked)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
+    texts = [r.text for r in kept.collect()]
+    assert a in texts and a + " more" not in texts and (b in texts) != (b + " more" in texts) and len(texts) == 5
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, scratch_dir)
+    assert {r.text for r in clean.collect()} == {*texts} - {f"{c} {asked}"}
