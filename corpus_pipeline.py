@@ -21,8 +21,6 @@ from civitas.session import run_folder
 from civitas.sources.files import stage
 from civitas.sources.tables import read_table
 
-LEAST_TEXTS = 100  # labelled texts that a limit is learned from
-
 
 def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -34,7 +32,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Short texts have low scores in any language, so each length, in powers of
     two, has its own limit: half the score that 99 in 100 labelled texts reach.
-    Lengths with few labelled texts take the limit of the next shorter one.
+    Lengths without labelled texts take the limit of the next shorter one.
     Without labelled texts, every document with a letter stays.
     """
     prototypes = language_prototypes(docs)
@@ -42,8 +40,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
         return docs.where(F.col("text").rlike(r"\p{L}"))
     size = F.floor(F.log2(F.length("text"))).alias("size")
     labelled = with_language(docs.where("lang is not null and length(text) > 0"), prototypes, [size]).where(F.col("lang_pred") != UNKNOWN)
-    limits = (labelled.groupBy("size").agg(F.percentile_approx("score", 0.01, 10_000).alias("score"), F.count("*").alias("texts"))
-              .where(F.col("texts") >= LEAST_TEXTS).orderBy("size").collect())
+    limits = labelled.groupBy("size").agg(F.percentile_approx("score", 0.01, 10_000).alias("score")).orderBy("size").collect()
     limit = F.lit(0.0)
     for row in limits:
         limit = F.when(F.col("size") >= row["size"], row["score"] / 2).otherwise(limit)
@@ -69,15 +66,21 @@ def drop_repeated_rows(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the smallest id."""
-    repeated = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return drop_repeated_rows(docs).join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id.
+    Texts without an id are compared too, under numbers beyond all ids."""
+    number = F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
+    repeated = (near_duplicates(docs.select(number.alias("doc_id"), "text")).where("component_id <> doc_id")
+                .select(F.col("doc_id").alias("_number")))
+    once = drop_repeated_rows(docs)
+    return once.withColumn("_number", number).join(repeated, "_number", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share a passage with a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).where(F.size("hits") > 0).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that share a passage with a benchmark item.  Each row is
+    searched and judged where it lies."""
+    rows = docs.select("text", F.struct("*").alias("document"))
+    found = find_leaks(rows, read_table(spark, sf_dir, "benchmark"), keep=["document"])
+    return found.where(F.size("hits") == 0).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
