@@ -9,6 +9,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from civitas.functions.text import integer_or_null, trim_spaces
 from civitas.operators import census as C
+from civitas.operators.editdistance import similar_pairs
+from civitas.operators.history import first_state, state_at, with_state
 from civitas.session import run_folder
 from civitas.sources.delimited import CENSUS_HEADER, parse_delimited_lines
 from civitas.sources.files import read_csv_back, read_parquet_back, stage, write_csv, write_parquet
@@ -122,6 +124,29 @@ def census_register_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(update, f"{base}/register")
 
 
+def add_delivery(history: DataFrame, lines: DataFrame, number: int) -> DataFrame:
+    """The register's ``history`` with the export ``lines`` brought in as state ``number``."""
+    return with_state(history, updated_register(state_at(history, number - 1), lines), number)
+
+
+def census_register_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row the register has held, with the states it was valid in: the
+    earlier register is state 1, the later export makes state 2.  The stored
+    history of state 1 stays until that of state 2 is complete."""
+    base = run_folder(spark, "census_register_history")
+    register = C.trimmed_names(read_table(spark, tables_dir, "census")).select(*C.CENSUS_NAMES)
+    history = stage(first_state(register), f"{base}/state-1")
+    return stage(add_delivery(history, read_table(spark, tables_dir, CENSUS_LINES), 2), f"{base}/state-2")
+
+
+def census_fuzzy_barrio_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbourhood names of the register and of the later export that differ
+    by at most two typing errors."""
+    register = read_table(spark, tables_dir, "census").select(trim_spaces(C.BARRIO).alias("register_name"))
+    export = census_csv_load(spark, tables_dir).select(F.col(C.BARRIO).alias("export_name"))
+    return similar_pairs(register, export, "register_name", "export_name")
+
+
 def section_residents(census: DataFrame, out: str) -> DataFrame:
     return (census.filter(F.col("COD_SECCION").isNotNull()).groupBy("COD_SECCION")
             .agg(C.residents().alias(out)))
@@ -222,6 +247,14 @@ SELECT * REPLACE (trim(DESC_DISTRITO, ' ') AS DESC_DISTRITO, trim(DESC_BARRIO, '
 WHERE COD_SECCION IS NULL OR COD_SECCION NOT IN (SELECT COD_SECCION FROM delivered WHERE COD_SECCION IS NOT NULL)
 """
 
+REGISTER_HISTORY_SQL = f"""
+WITH before AS (SELECT DISTINCT * REPLACE (trim(DESC_DISTRITO, ' ') AS DESC_DISTRITO, trim(DESC_BARRIO, ' ') AS DESC_BARRIO) FROM census),
+after AS ({REGISTER_UPDATE_SQL})
+SELECT *, 1 AS valid_from, 1 AS valid_to FROM (FROM before EXCEPT FROM after)
+UNION ALL SELECT *, 1, NULL FROM (FROM before INTERSECT FROM after)
+UNION ALL SELECT *, 2, NULL FROM (FROM after EXCEPT FROM before)
+"""
+
 _RES = ("coalesce(ESPANOLESHOMBRES, 0) + coalesce(ESPANOLESMUJERES, 0) + "
         "coalesce(EXTRANJEROSHOMBRES, 0) + coalesce(EXTRANJEROSMUJERES, 0)")
 

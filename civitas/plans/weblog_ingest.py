@@ -11,6 +11,7 @@ from civitas.functions.timefmt import day_text
 from civitas.operators.logparse import (PARSED_FIELDS, STRICT_LOG_PATTERN, parse_log_lenient,
                                         parse_log_strict, strict_failures)
 from civitas.operators.reports import count_by
+from civitas.operators.templates import text_templates
 from civitas.session import run_folder
 from civitas.sources.files import read_parquet_back, stage, write_csv, write_parquet
 from civitas.sources.tables import read_lines, read_table
@@ -118,6 +119,12 @@ def log_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strict_failures(lines).select("log_file", "line_no", "value")
 
 
+def log_failure_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shapes of the lines that fail the strict grammar, to repair it."""
+    return text_templates(log_parse_failures(spark, tables_dir), "value", ["log_file", "line_no"],
+                          run_folder(spark, "log_failure_templates"))
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL over the raw tables, used by the tests.
 
@@ -174,3 +181,14 @@ SELECT protocol, count(*) AS count FROM ({LENIENT_REQUESTS_SQL}) r GROUP BY prot
 PARSE_FAILURES_SQL = f"""
 SELECT log_file, line_no, value FROM access_lines WHERE NOT regexp_matches(value, '{_P}')
 """
+
+FAILURE_TEMPLATES_SQL = f"""
+WITH f AS (SELECT *, string_split(value, ' ') AS parts FROM ({PARSE_FAILURES_SQL}) p),
+texts AS (SELECT log_file, line_no, len(parts) AS size, unnest(parts) AS part, generate_subscripts(parts, 1) AS place FROM f),
+starred AS (
+  SELECT log_file, line_no, place, CASE WHEN count(DISTINCT part) OVER (PARTITION BY size, place) > 10 THEN '*' ELSE part END AS part
+  FROM texts),
+lines AS (SELECT log_file, line_no, string_agg(part, ' ' ORDER BY place) AS template FROM starred GROUP BY ALL)
+SELECT template, count(*) AS lines, arg_min(value, (log_file, line_no)) AS example
+FROM lines JOIN f USING (log_file, line_no) GROUP BY template
+"""

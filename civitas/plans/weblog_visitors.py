@@ -6,12 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitas.functions.timefmt import epoch_seconds
+from civitas.functions.timefmt import day_text, epoch_seconds
+from civitas.operators.intervals import open_per_minute
 from civitas.operators.quantiles import exact_quantiles
 from civitas.plans.weblog_activity import HOST_SESSIONS_SQL, log_host_sessions
 from civitas.plans.weblog_ingest import STRICT_REQUESTS_SQL, strict_requests
+from civitas.session import run_folder
+from civitas.sources.files import stage
 
 SESSION_PERCENTS = (10, 25, 50, 75, 90, 95, 99, 100)
+# Sketches of 2**14 counters: a relative standard error of 0.8 %.
+SKETCH_BITS = 14
 
 
 def log_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +56,37 @@ def log_traffic_vs_usual(spark: SparkSession, tables_dir: str) -> DataFrame:
         "requests", "usual", F.try_divide("requests", "usual").alias("ratio"))
 
 
+def log_open_visits_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits open in each minute, and the most open at the same second."""
+    return open_per_minute(log_host_sessions(spark, tables_dir), "session_start", "session_end",
+                           run_folder(spark, "log_open_visits_per_minute"), touching="visits")
+
+
+def daily_host_sketches(requests: DataFrame) -> DataFrame:
+    """One mergeable summary (``hosts``) of the hosts of each ``date``."""
+    return (requests.where(F.col("timestamp").isNotNull()).groupBy(day_text("timestamp").alias("date"))
+            .agg(F.hll_sketch_agg("host", F.lit(SKETCH_BITS)).alias("hosts")))
+
+
+def hosts_in_ranges(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct hosts from any date of ``sketches`` to any later one.
+
+    For each first date, one running union takes in day after day, so a range
+    costs one merge, however long it is.
+    """
+    until_then = Window.orderBy("date")  # over one row per day
+    starts = sketches.select("date", "hosts", F.collect_list("date").over(until_then).alias("firsts")).select(
+        "date", "hosts", F.explode("firsts").alias("first_date"))
+    union = F.hll_union_agg("hosts").over(Window.partitionBy("first_date").orderBy("date"))
+    return starts.select("first_date", F.col("date").alias("last_date"), F.hll_sketch_estimate(union).alias("hosts_approx"))
+
+
+def log_hosts_any_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct hosts of every range of days, from stored daily summaries."""
+    return hosts_in_ranges(stage(daily_host_sketches(strict_requests(spark, tables_dir)),
+                                 run_folder(spark, "log_hosts_any_date_range") + "/days"))
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL over the raw tables, used by the tests.
 
@@ -76,3 +112,12 @@ every AS (SELECT s.h, coalesce(n, 0) AS n
 SELECT h AS hour_start, n AS requests, u AS usual, n / nullif(u, 0) AS ratio
 FROM (SELECT h, n, median(n) OVER (PARTITION BY hour(h)) AS u FROM every) e
 """
+
+# Every second of every visit, one by one.
+OPEN_VISITS_PER_MINUTE_SQL = f"""
+WITH s AS (SELECT row_number() OVER () AS visit, session_start, session_end FROM ({HOST_SESSIONS_SQL}) h),
+seconds AS (SELECT visit, unnest(generate_series(session_start, session_end, INTERVAL 1 SECOND)) AS t FROM s),
+levels AS (SELECT t, count(*) AS n FROM seconds GROUP BY t),
+visits AS (SELECT date_trunc('minute', t) AS m, count(DISTINCT visit) AS visits FROM seconds GROUP BY 1)
+SELECT m AS minute_start, visits, max(n) AS peak FROM visits JOIN levels ON date_trunc('minute', t) = m GROUP BY ALL
+"""

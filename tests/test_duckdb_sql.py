@@ -16,6 +16,7 @@ from civitas.plans import census_load as CL
 from civitas.plans import census_reports as CR
 from civitas.plans import weblog_activity as WA
 from civitas.plans import weblog_ingest as WI
+from civitas.plans import weblog_links as WK
 from civitas.plans import weblog_referrers as WF
 from civitas.plans import weblog_reports as WR
 from civitas.plans import weblog_visitors as WV
@@ -56,6 +57,10 @@ CASES = {
     "log_404_per_day_stream": (WS.log_404_per_day_stream, WR.NOT_FOUND_PER_DAY_SQL, False),
     "log_hourly_counts_stream": (WS.log_hourly_counts_stream, WS.HOURLY_COUNTS_SQL, False),
     "log_dedup_stream": (WS.log_dedup_stream, WS.DEDUP_SQL, False),
+    "log_failure_templates": (WI.log_failure_templates, WI.FAILURE_TEMPLATES_SQL, False),
+    "log_link_breaks": (WK.log_link_breaks, WK.LINK_BREAKS_SQL, False),
+    "log_page_rank": (WK.log_page_rank, WK.PAGE_RANK_SQL, False),
+    "log_open_visits_per_minute": (WV.log_open_visits_per_minute, WV.OPEN_VISITS_PER_MINUTE_SQL, False),
     "census_csv_load": (CL.census_csv_load, CL.CSV_LOAD_SQL, False),
     "census_load_rejects": (CL.census_load_rejects, CL.LOAD_REJECTS_SQL, False),
     "census_month_change": (CL.census_month_change, CL.MONTH_CHANGE_SQL, False),
@@ -95,6 +100,7 @@ CASES = {
     "log_host_retention": (WV.log_host_retention, WV.HOST_RETENTION_SQL, False),
     "log_traffic_vs_usual": (WV.log_traffic_vs_usual, WV.TRAFFIC_VS_USUAL_SQL, False),
     "census_register_update": (CL.census_register_update, CL.REGISTER_UPDATE_SQL, False),
+    "census_register_history": (CL.census_register_history, CL.REGISTER_HISTORY_SQL, False),
     "census_quality_report": (CC.census_quality_report, CC.QUALITY_REPORT_SQL, False),
     "census_age_bands_by_district": (CR.census_age_bands_by_district, CR.AGE_BANDS_BY_DISTRICT_SQL, False),
     "census_foreign_segregation": (CR.census_foreign_segregation, CR.FOREIGN_SEGREGATION_SQL, False),
