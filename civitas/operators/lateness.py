@@ -48,3 +48,15 @@ def late_rows(df: DataFrame, group: str, order: str, ts: str, block: int = DEFAU
     late = rows.withColumn("__clock", clock).filter(F.col(ts) < F.col("__clock"))
     return late.select(group, order, ts,
                        F.timestamp_diff("SECOND", F.col(ts), F.col("__clock")).alias(behind))
+
+
+def with_clock(rows: DataFrame, group: str, order: str, ts: str, out: str = "clock", block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``rows`` with ``out``: the latest ``ts`` of the ``group`` up to and
+    including the row, found by blocks as in :func:`late_rows`."""
+    rows = rows.withColumn("__blk", F.floor(F.col(order) / F.lit(block)))
+    over_blocks = Window.partitionBy(group).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy(group, "__blk").agg(F.max(ts).alias("__last"))
+              .select(group, "__blk", F.max("__last").over(over_blocks).alias("__before")))
+    in_block = Window.partitionBy(group, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("__within", F.max(ts).over(in_block)).join(blocks, [group, "__blk"])
+            .withColumn(out, F.greatest("__within", "__before")).drop("__blk", "__within", "__before"))

@@ -36,3 +36,15 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     starts = buckets.withColumn("__starts", F.when(silence <= gap_seconds, 0).otherwise(1))
     return (starts.withColumn("__sid", F.sum("__starts").over(over_key)).groupBy(key, "__sid")
             .agg(F.min(start).alias(start), F.max(end).alias(end), F.sum(count).alias(count)).drop("__sid"))
+
+
+def merge_sessions(sessions: DataFrame, key: str, gap_seconds: int = 1800, start: str = "session_start",
+                   end: str = "session_end", count: str = "requests") -> DataFrame:
+    """Join sessions of a key that overlap or follow one another within
+    ``gap_seconds``, as :func:`sessionize` would have done with their events."""
+    over_key = Window.partitionBy(key).orderBy(start, end)
+    until_now = F.max(end).over(over_key.rowsBetween(Window.unboundedPreceding, -1))
+    silence = epoch_seconds(start) - epoch_seconds(until_now)
+    starts = sessions.withColumn("__starts", F.when(silence <= gap_seconds, 0).otherwise(1))
+    return (starts.withColumn("__sid", F.sum("__starts").over(over_key.rowsBetween(Window.unboundedPreceding, 0))).groupBy(key, "__sid")
+            .agg(F.min(start).alias(start), F.max(end).alias(end), F.sum(count).alias(count)).drop("__sid"))

@@ -4,9 +4,9 @@
   table through the file sink, whose commit log makes appends exactly-once.
 * ``stream_counts``: running counts per key (day of 404s, hour window).  The
   state holds one row per key, a number bounded by the time span the log
-  covers, so each micro-batch writes a full snapshot of the counts to its own
-  folder; a replayed batch rewrites the same folder, and readers take the
-  newest committed snapshot.
+  covers, so each micro-batch writes a full snapshot of the counts.  Snapshots
+  take two folders in turn; a replayed batch rewrites its own, and readers
+  take the newest.
 * ``stream_dedup``: pass each distinct line on once, located at its first
   occurrence.  The state store keeps, per line, the time of the first and the
   latest micro-batch that brought it; a line is new exactly when both are the
@@ -52,7 +52,7 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 
 def _snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/slot={batch_id % 2}")
     return write
 
 
@@ -69,7 +69,7 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete snapshot written by ``stream_counts``."""
     snaps = spark.read.parquet(out)
     newest = snaps.select(F.max("batch")).scalar()
-    return snaps.filter(F.col("batch") == newest).drop("batch")
+    return snaps.filter(F.col("batch") == newest).drop("batch", "slot")
 
 
 def stream_dedup(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):
