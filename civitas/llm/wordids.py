@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from struct import pack
 
 import numpy as np
 
@@ -17,11 +18,22 @@ import numpy as np
 KEPT_WORDS = 100_000
 
 
-def _only_letters(word: bytes) -> bool:
-    """True if the word, composed and lower-cased, is one run of letters."""
+# The vocabulary writes each byte as one printable character: printable Latin-1
+# bytes as themselves, the others, in order, as those from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate(_OTHERS)}
+
+
+def _letters(word: bytes) -> str | None:
+    """The word as the vocabulary writes it, if it is one run of lower-case
+    letters, else None."""
     if word.isascii():
-        return word.isalpha()
-    return unicodedata.normalize("NFC", word.decode()).lower().isalpha()
+        return word.decode() if word.isalpha() else None
+    text = unicodedata.normalize("NFC", word.decode())
+    if text.isalpha() and text == text.lower():
+        return text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+    return None
 
 
 class WordIds:
@@ -32,10 +44,6 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        vocabulary = self.tokenizer.get_vocab()
-        # Ids whose token closes a run of letters.
-        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
 
@@ -54,31 +62,22 @@ class WordIds:
         return [b"".join(map(known, words)) for words in split]
 
     def _learn(self, new: set[bytes]) -> None:
-        """Encode ``new`` words.  A word of letters only, perhaps closed by one
-        full stop or comma, is encoded with many others in one call, since
-        each such run of letters ends in exactly one closing token."""
-        letters: dict[bytes, None] = {}
+        """Encode ``new`` words.  A run of letters, perhaps closed by one full
+        stop or comma, is one piece of text to the tokenizer, so it goes
+        straight to its model; other words take all of its steps."""
         marked, others = [], []
+        split = self.tokenizer.model.tokenize
         for word in new:
             core = word[:-1] if word[-1:] in (b".", b",") else word
-            if _only_letters(core):
-                letters[core] = None
-                if core is not word:
-                    marked.append(word)
-            else:
-                others.append(word)
-        cores = [w for w in letters if w not in self.known]
-        for i in range(0, len(cores), 2000):
-            part = cores[i:i + 2000]
-            ids = np.array(self._ids([b" ".join(part).decode()])[0], dtype="<u4")
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) == len(part):
-                raw, start = ids.tobytes(), 0
-                for word, end in zip(part, (ends * 4).tolist()):
-                    self.known[word] = raw[start:end]
-                    start = end
-            else:
-                others += part
+            if core not in self.known:
+                letters = _letters(core)
+                if letters is None:
+                    others.append(word)
+                    continue
+                tokens = split(letters)
+                self.known[core] = pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            if core is not word:
+                marked.append(word)
         for i in range(0, len(others), 2000):
             part = others[i:i + 2000]
             for word, ids in zip(part, self._ids([w.decode() for w in part])):
