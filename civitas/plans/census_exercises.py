@@ -3,8 +3,10 @@ the fifteen exercises and store each answer as a table.
 
 The cleaned register is written once to the run folder and every exercise
 reads that table, so the export is parsed a single time and a lost executor
-costs a re-read of Parquet, not a re-parse.  The job returns a manifest with
-one row per exercise: its number, name, rows stored and location.
+costs a re-read of Parquet, not a re-parse.  Exercises 6.9 to 6.11 keep the
+repartitioned register in memory for the population totals and release it.
+The job returns a manifest with one row per answer: its exercise, name, rows
+and location, which is NULL for what is only held in memory.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from civitas.operators import census as C
-from civitas.operators.layout import repartition_by_keys
+from civitas.operators.layout import cached, repartition_by_keys
 from civitas.operators.reports import ranking
 from civitas.plans import census_reports as R
 from civitas.plans.census_load import EXPORT_SCHEMA, load_census_lines
@@ -34,8 +36,6 @@ def exercise_reports(spark: SparkSession, padron: DataFrame) -> list[tuple[str,
     padron.createOrReplaceTempView(R.PADRON_VIEW)
     with_length = padron.withColumn("longitud", F.length(D).cast("int"))
     with_five = R.with_constant(padron)
-    totals = C.population_totals(padron).orderBy(
-        *ranking(["total_extranjerosmujeres", "total_extranjeroshombres"], [D, B]))
     women = R.women_by_age(padron)
     return [
         ("6.3", "neighbourhoods", padron.select("COD_BARRIO", B).distinct()
@@ -45,7 +45,6 @@ def exercise_reports(spark: SparkSession, padron: DataFrame) -> list[tuple[str,
         ("6.6", "constant_column", with_five),
         ("6.7", "drop_column", with_five.drop("VALOR_5")),
         ("6.8", "repartitioned", repartition_by_keys(padron, [D, B], split_skew=True)),
-        ("6.10", "population_totals", totals),
         ("6.12", "group_subtotal", C.sum_by(padron, [B, D], "ESPANOLESHOMBRES")),
         ("6.12", "join_by_name", C.join_group_total(padron, [B, D], "ESPANOLESHOMBRES", on=[B])),
         ("6.13", "window_total", C.with_group_total(padron, [B, D], "ESPANOLESHOMBRES")),
@@ -59,6 +58,15 @@ def _store_table(spark: SparkSession, number: str, name: str, report: DataFrame,
     return number, name, spark.read.parquet(path).count(), path
 
 
+def _totals_from_memory(spark: SparkSession, padron: DataFrame, out: str) -> list[tuple]:
+    """Exercises 6.9 to 6.11: hold the register, total it per neighbourhood, release it."""
+    with cached(repartition_by_keys(padron, [D, B], split_skew=True)) as held:
+        in_memory = ("6.9", "held_in_memory", held.count(), None)
+        totals = C.population_totals(held).orderBy(*ranking(["total_extranjerosmujeres", "total_extranjeroshombres"], [D, B]))
+        stored = _store_table(spark, "6.10", "population_totals", totals, f"{out}/6.10_population_totals")
+    return [in_memory, stored, ("6.11", "left_in_memory", held.count() if held.is_cached else 0, None)]
+
+
 def _store_layout(spark: SparkSession, number: str, name: str, export: DataFrame, path: str,
                   fmt: str) -> tuple:
     if fmt == "csv":
@@ -89,7 +97,8 @@ def run_census_exercises(spark: SparkSession, lines: DataFrame, out: str, parall
                                    f"{out}/6.16_partitioned_csv", "csv"))
         futures.append(pool.submit(_store_layout, spark, "6.17", "partitioned_parquet", export,
                                    f"{out}/6.17_partitioned_parquet", "parquet"))
-        manifest = [f.result() for f in futures]
+        in_memory = pool.submit(_totals_from_memory, spark, padron, out)
+        manifest = [f.result() for f in futures] + in_memory.result()
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 

@@ -35,7 +35,9 @@ def test_exercise_manifest_counts_match_single_jobs(spark, scratch_dir):
     assert manifest[("6.17", "partitioned_parquet")] == loaded.count()
     assert manifest[("6.4", "count_distinct_barrios")] == 1
     assert manifest[("6.14", "pivot_women_by_age")] == CR.women_by_age(loaded).count()
-    assert len(manifest) == 14
+    assert manifest[("6.9", "held_in_memory")] == loaded.count() and manifest[("6.11", "left_in_memory")] == 0
+    assert manifest[("6.10", "population_totals")] == loaded.select("DESC_DISTRITO", "DESC_BARRIO").distinct().count()
+    assert len(manifest) == 16
 
 
 def test_pivot_all_districts_matches_grouped_sums(spark):
