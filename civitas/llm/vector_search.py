@@ -32,9 +32,11 @@ def block_matches(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
     """The ``k`` best vectors of one block for each query that can still use them.
 
     ``queries`` has ``vec_id``, ``vector`` and ``least``, the score to reach.
-    Products are exact while they stay below 2**53.
+    Products are exact while they stay below 2**53.  Of rows with one id only
+    the best takes a place.
     """
     ids = block["vec_id"].to_numpy()
+    repeated = len(np.unique(ids)) < len(ids)
     vectors = np.stack(block["vector"].to_numpy()).astype(np.float64)
     length = np.linalg.norm(vectors, axis=1)
     order = np.argsort(-length, kind="stable")
@@ -62,6 +64,10 @@ def block_matches(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
         scores = vectors[rows] @ vector
         good = (scores >= least) & (ids[rows] != query)
         scores, found = scores[good], ids[rows[good]]
+        if repeated:
+            by_id = np.lexsort((-scores, found))
+            by_id = by_id[np.unique(found[by_id], return_index=True)[1]]
+            scores, found = scores[by_id], found[by_id]
         if len(scores) > k:  # only scores that reach the k-th best take part in the ordering
             good = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
             scores, found = scores[good], found[good]
@@ -70,17 +76,17 @@ def block_matches(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
 
 
-def _search(queries: DataFrame, vectors: DataFrame, groups: int, k: int) -> DataFrame:
-    """Meet ``queries`` (with the ``block`` to visit) with the blocks of ``vectors``."""
-    shared = vectors.withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    grouped = queries.withColumn("queries", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
+def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Meet ``queries``, each with its ``group`` and the ``block`` to visit, with
+    the blocks of ``vectors``, which go to the groups up to ``last_group``."""
+    sent = vectors.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("last_group"))))
 
     def match(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
         return block_matches(left, right, k)
 
-    return (grouped.groupBy("block", "queries").cogroup(shared.groupBy("block", "queries"))
+    return (queries.groupBy("block", "group").cogroup(sent.groupBy("block", "group"))
             .applyInPandas(match, "query_id bigint, vec_id bigint, score bigint"))
 
 
@@ -95,15 +101,16 @@ def _visits(queries: DataFrame, longest: list[tuple[int, float]]) -> DataFrame:
                      for own, least in zip(batch["length"], batch["least"])]
             for start in range(0, len(batch), 100):
                 part, own = batch.iloc[start:start + 100], reach[start:start + 100]
-                rows = part.loc[part.index.repeat(own), ["vec_id", "vector", "least"]]
+                rows = part.loc[part.index.repeat(own), ["vec_id", "vector", "least", "group"]]
                 yield rows.assign(block=np.concatenate([blocks[:n] for n in own]))
 
-    return queries.mapInPandas(visit, "vec_id bigint, vector array<bigint>, least double, block int")
+    return queries.mapInPandas(visit, "vec_id bigint, vector array<bigint>, least double, group int, block int")
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    pairs = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -113,14 +120,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     of one size); a row never matches its own ``vec_id``.  Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller ``vec_id``, and a query has fewer rows if there are fewer others.
-    Null vectors and ids take no part; empty tables give no rows.
+    Rows with the same ``vec_id`` count as one, equal or not: a pair scores as
+    its best rows do.  Null vectors and ids take no part; empty tables give no rows.
     """
     spark = vectors.sparkSession
     folder = run_folder(spark, "vector_search")
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     vectors = vectors.where(usable).select("vec_id", "vector", length.alias("length"))
-    queries = queries.where(usable).select("vec_id", "vector", length.alias("length"))
+    queries = queries.where(usable).select("vec_id", "vector", length.alias("length")).distinct()
     blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
     groups = max(1, -(-queries.count() // QUERY_ROWS))
     blocked = stage(vectors.repartitionByRange(blocks, F.desc("length"), "vec_id")
@@ -131,12 +139,23 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     if not longest:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     first = longest[0][0]
-    start = stage(_best(_search(queries.withColumns({"block": F.lit(first), "least": F.lit(float("-inf"))}),
-                                blocked.where(F.col("block") == first), groups, k), k), f"{folder}/first")
-    least = start.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("least"))
-    waiting = (queries.join(least, "vec_id", "left")
-               .select("vec_id", "vector", "length", F.coalesce("least", F.lit(float("-inf"))).alias("least")))
+    hashed = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).cast("int")
+    start = stage(_best(_search(
+        queries.withColumns({"block": F.lit(first), "least": F.lit(float("-inf")), "group": hashed}),
+        blocked.where(F.col("block") == first).withColumn("last_group", F.lit(groups - 1)), k), k), f"{folder}/first")
     if len(longest) > 1:
-        rest = _search(_visits(waiting, longest[1:]), blocked.where(F.col("block") != first), groups, k)
+        least = start.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("least"))
+        # The length a vector must have to matter.  Queries that need alike form a
+        # group, so a block goes only to the first groups, those that can use it.
+        needed = F.when(F.col("length") > 0, F.col("least") / F.col("length")).otherwise(float("-inf"))
+        waiting = stage(queries.join(least, "vec_id", "left")
+                        .select("vec_id", "vector", "length", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
+                        .withColumn("needed", needed).repartitionByRange(groups, "needed", "vec_id")
+                        .withColumn("group", F.spark_partition_id()), f"{folder}/waiting")
+        needs = waiting.groupBy("group").agg(F.min("needed").alias("needed")).orderBy("group").collect()
+        reach = [(block, max((r["group"] for r in needs if r["needed"] <= length * (1 + 2 * SLACK)), default=-1))
+                 for block, length in longest[1:]]
+        useful = spark.createDataFrame([x for x in reach if x[1] >= 0], "block int, last_group int")
+        rest = _search(_visits(waiting, longest[1:]), blocked.join(useful, "block"), k)
         start = _best(start.drop("rank").unionByName(rest), k)
     return start.select("query_id", "rank", "vec_id", "score")

@@ -165,6 +165,7 @@ def test_top_products_equal_brute_force(spark, spread, monkeypatch):
     vectors = (rng.normal(size=(300, 8)) * rng.uniform(1, spread, (300, 1)) * 9).astype(int)
     vectors[100:200] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(300, None), (None, [1] * 8), (301, [0] * 8)]
+    rows += rows[:50] + [rows[60], rows[int(np.linalg.norm(vectors, axis=1).argmax())]] * 70  # repeated queries and candidates
     table = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
     got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in top_products(table, table.where("vec_id % 20 = 0"), 5).collect())
     known, expected = {i: np.array(v) for i, v in rows if i is not None and v is not None}, []
