@@ -20,6 +20,21 @@ from pyspark.sql import functions as F
 from civitas.functions.timefmt import epoch_seconds
 
 
+def session_buckets(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, start: str, end: str, count: str) -> DataFrame:
+    """First and last time and number of events for all ``keys`` and bucket ``__b``."""
+    bucket = F.floor(epoch_seconds(ts) / F.lit(gap_seconds)).alias("__b")
+    return (df.filter(F.col(ts).isNotNull()).groupBy(*keys, bucket)
+            .agg(F.min(ts).alias(start), F.max(ts).alias(end), F.count(F.lit(1)).alias(count)))
+
+
+def number_sessions(buckets: DataFrame, key: str, gap_seconds: int, start: str, end: str) -> DataFrame:
+    """Add ``__sid``, the number of the session among its key's, to one row per key and bucket."""
+    over_key = Window.partitionBy(key).orderBy("__b")
+    silence = epoch_seconds(start) - F.lag(epoch_seconds(end)).over(over_key)
+    starts = buckets.withColumn("__starts", F.when(silence <= gap_seconds, 0).otherwise(1))
+    return starts.withColumn("__sid", F.sum("__starts").over(over_key))
+
+
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
                start: str = "session_start", end: str = "session_end",
                count: str = "requests") -> DataFrame:
@@ -28,13 +43,8 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
     Events with NULL time are left out.  Equal times never split a session;
     a silence of exactly ``gap_seconds`` continues it.
     """
-    bucket = F.floor(epoch_seconds(ts) / F.lit(gap_seconds)).alias("__b")
-    buckets = (df.filter(F.col(ts).isNotNull()).groupBy(key, bucket)
-               .agg(F.min(ts).alias(start), F.max(ts).alias(end), F.count(F.lit(1)).alias(count)))
-    over_key = Window.partitionBy(key).orderBy("__b")
-    silence = epoch_seconds(start) - F.lag(epoch_seconds(end)).over(over_key)
-    starts = buckets.withColumn("__starts", F.when(silence <= gap_seconds, 0).otherwise(1))
-    return (starts.withColumn("__sid", F.sum("__starts").over(over_key)).groupBy(key, "__sid")
+    buckets = session_buckets(df, [key], ts, gap_seconds, start, end, count)
+    return (number_sessions(buckets, key, gap_seconds, start, end).groupBy(key, "__sid")
             .agg(F.min(start).alias(start), F.max(end).alias(end), F.sum(count).alias(count)).drop("__sid"))
 
 

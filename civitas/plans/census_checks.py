@@ -1,4 +1,5 @@
-"""Checks of a register delivery, and what its stored forms take on disk."""
+"""Checks of a register delivery, what its stored forms take on disk, and a
+table of it that is safe to publish."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions.text import trim_spaces
 from civitas.operators import census as C
+from civitas.operators.disclosure import protect_counts
 from civitas.operators.layout import cached
 from civitas.plans.census_load import export_partitioned_csv, export_partitioned_parquet
 from civitas.session import run_folder
@@ -41,6 +43,19 @@ def quality_checks(census: DataFrame) -> DataFrame:
     return found[0].union(found[1]).union(found[2]).union(found[3])
 
 
+def census_small_count_protection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foreign residents by neighbourhood and five-year age band with all totals.
+
+    Counts from 1 to 4 are hidden, and as many others as it takes to keep them
+    from being worked out.
+    """
+    age = F.least("COD_EDAD_INT", F.lit(100))
+    age_from = F.when(F.col("COD_EDAD_INT").isNotNull(), age - F.pmod(age, F.lit(5))).alias("age_from")
+    foreign = sum(F.greatest(F.coalesce(name, F.lit(0)), F.lit(0)).cast("bigint") for name in C.FOREIGN_MEASURES)
+    cells = read_table(spark, tables_dir, "census").groupBy("COD_DISTRITO", "COD_BARRIO", age_from).agg(F.sum(foreign).alias("foreign"))
+    return protect_counts(cells, ["COD_DISTRITO", "COD_BARRIO"], "age_from", "foreign", ("cell", "barrio", "age", "city"))
+
+
 def census_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated, missing, impossible and contradictory data of the register.
     It stays in memory for the checks and is released once they are stored."""

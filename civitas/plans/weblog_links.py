@@ -1,5 +1,5 @@
-"""The site's resources over time: links that broke, and pages ranked by the
-links between them."""
+"""The site's resources over time: links that broke, pages ranked by the links
+between them, and resources used in the same visits."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from civitas.operators.asof import with_last_time
 from civitas.operators.pagerank import page_rank
+from civitas.operators.together import used_together
+from civitas.plans.weblog_activity import SESSION_GAP_SECONDS
 from civitas.plans.weblog_ingest import STRICT_REQUESTS_SQL, strict_requests
 from civitas.plans.weblog_referrers import COMBINED_REQUESTS_SQL, combined_requests
 from civitas.session import run_folder
@@ -38,6 +40,13 @@ def log_page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_rank(followed_links(combined_requests(spark, tables_dir)), run_folder(spark, "log_page_rank"), page="resource")
 
 
+def log_pages_visited_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources that at least one visit in a thousand uses both, to suggest related pages."""
+    got = F.when(F.col("status").isin(200, 304), F.col("resource"))
+    requests = strict_requests(spark, tables_dir).select("host", "timestamp", got.alias("resource"))
+    return used_together(requests, "host", "timestamp", "resource", run_folder(spark, "log_pages_visited_together"), SESSION_GAP_SECONDS)
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL over the raw tables, used by the tests.
 
@@ -63,3 +72,17 @@ turns AS (
   SELECT turn + 1, target, 1 + 0.85 * sum(rank * share) FROM turns JOIN steps ON source = page WHERE turn < 150 GROUP BY ALL)
 SELECT page AS resource, rank / sum(rank) OVER () AS rank FROM turns WHERE turn = 150
 """
+
+PAGES_VISITED_TOGETHER_SQL = f"""
+WITH o AS (SELECT host, timestamp, status, resource, lag(timestamp) OVER (PARTITION BY host ORDER BY timestamp) AS prev
+           FROM ({STRICT_REQUESTS_SQL}) r WHERE timestamp IS NOT NULL),
+s AS (SELECT host, status, resource, sum(CASE WHEN date_diff('second', prev, timestamp) <= 1800 THEN 0 ELSE 1 END)
+             OVER (PARTITION BY host ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o),
+v AS (SELECT count(*) AS total FROM (SELECT DISTINCT host, sid FROM s)),
+u AS (SELECT DISTINCT host, sid, resource FROM s WHERE status IN (200, 304)),
+n AS (SELECT resource, count(*) AS n FROM u GROUP BY resource),
+p AS (SELECT a.resource AS a, b.resource AS b, count(*) AS visits
+      FROM u a JOIN u b ON a.host = b.host AND a.sid = b.sid AND a.resource < b.resource GROUP BY ALL)
+SELECT a AS resource_a, b AS resource_b, visits, visits * total / (na.n * nb.n) AS lift
+FROM p JOIN n na ON a = na.resource JOIN n nb ON b = nb.resource, v WHERE visits * 1000 >= total
+"""

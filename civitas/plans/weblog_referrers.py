@@ -1,13 +1,15 @@
 """Reports over access logs that also carry referrer and user agent: crawler
-traffic, broken links and the sites that bring visitors."""
+traffic, broken links, the sites that bring visitors, and a log for publication."""
 
 from __future__ import annotations
 
+import secrets
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civitas.functions.pseudonyms import pseudonym
 from civitas.functions.timefmt import day_text
 from civitas.operators.logparse import parse_log_combined
 from civitas.plans.weblog_ingest import STRICT_REQUESTS_SQL
@@ -29,6 +31,20 @@ def weblog_combined_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(combined_requests(spark, tables_dir), run_folder(spark, "weblog_combined_ingest") + "/requests")
 
 
+def weblog_pseudonymous_export(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """The typed request table for publication, stored as Parquet: a pseudonym
+    (``visitor``) in place of the host, and addresses without their queries.
+
+    Pass the ``secret`` of an earlier export to give its visitors the same
+    pseudonyms again.  Without one, a new secret is drawn and not kept.
+    """
+    bare = {name: F.substring_index(name, "?", 1) for name in ("resource", "referrer")}
+    visitor = pseudonym("host", secret or secrets.token_bytes(32)).alias("visitor")
+    rows = combined_requests(spark, tables_dir).withColumns(bare).select(
+        "log_file", "line_no", visitor, "timestamp", "method", "resource", "protocol", "status", "size", "referrer", "user_agent")
+    return stage(rows, run_folder(spark, "weblog_pseudonymous_export") + "/requests")
+
+
 def log_bot_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the share of requests from crawler hosts: those that name
     themselves a crawler in more than half of all their requests.

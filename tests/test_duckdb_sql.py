@@ -60,6 +60,7 @@ CASES = {
     "log_failure_templates": (WI.log_failure_templates, WI.FAILURE_TEMPLATES_SQL, False),
     "log_link_breaks": (WK.log_link_breaks, WK.LINK_BREAKS_SQL, False),
     "log_page_rank": (WK.log_page_rank, WK.PAGE_RANK_SQL, False),
+    "log_pages_visited_together": (WK.log_pages_visited_together, WK.PAGES_VISITED_TOGETHER_SQL, False),
     "log_open_visits_per_minute": (WV.log_open_visits_per_minute, WV.OPEN_VISITS_PER_MINUTE_SQL, False),
     "census_csv_load": (CL.census_csv_load, CL.CSV_LOAD_SQL, False),
     "census_load_rejects": (CL.census_load_rejects, CL.LOAD_REJECTS_SQL, False),
