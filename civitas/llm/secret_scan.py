@@ -24,15 +24,16 @@ from civitas.sources.files import stage
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{12,}={0,2}")
 SECRET_NAMES = ("key", "token", "secret", "password", "passwd", "passphrase", "passcode", "pwd", "credential")
 # A value in quotes, or else up to a space, a quote, closing punctuation or the next assignment.
+# A run of punctuation is looked at once, where it begins, so long runs take no longer than other text.
 ASSIGNED = re.compile(r"""(?:(?<![A-Za-z])(?i:password|passwd|passphrase|passcode|pwd|(?:api|auth|access|private|secret)?(?:token|key)|secret|credentials?)
                           |(?<=[a-z0-9])(?:Password|Token|Secret|Key))[0-9]*["'`]?\]?[ \t]*(?::=|=>|==?|:)[ \t]*
                           (?:(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])+)(?P=quote)
-                          |(?P<bare>(?:(?![,;&.)\]}]+(?:\s|$)|[,;&][\w.-]+=)[^\s"'`<>])+))""", re.X)
+                          |(?P<bare>(?:(?!(?<![,;&.)\]}])[,;&.)\]}]+(?:\s|$)|[,;&][\w.-]+=)[^\s"'`<>])+))""", re.X)
 # Publicly documented beginnings of cloud, code-hosting, chat and payment credentials.
 KNOWN_FORMAT = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ")
 BESIDE = 40  # characters looked at on either side
 SECRET_WORDS = (*SECRET_NAMES, "auth", "bearer", "private")
-OTHER_WORDS = ("sha", "md5", "hash", "commit", "checksum", "digest", "etag", "uuid", "guid", "revision", "version", "build",
+OTHER_WORDS = ("sha", "sha1", "sha256", "sha512", "md5", "hash", "commit", "checksum", "digest", "etag", "uuid", "guid", "revision", "version", "build",
                "order", "isbn", "phone", "card", "account", "id")
 FEATURES = ("length", "entropy", "kind_changes", "vowel_steps", "digits", "capitals", "hexadecimal", "dictionary", "in_path",
             "assigned", "quoted", "secret_word", "other_word", "known_format")
@@ -113,17 +114,19 @@ def rule_labels(findings: DataFrame) -> DataFrame:
     """Label the findings that are plain to see, for want of labels by people.
 
     1: a random-looking value of a documented credential format, or given to a
-    name such as ``token`` or ``password`` and unlike a single word.  0: digits only, mostly dictionary words, or a value beside a
-    word such as ``sha`` or ``version``.  Others stay unlabelled.
+    name such as ``token`` or ``password`` and unlike a single word.  0: digits
+    only, mostly dictionary words (in a path, half of it is enough), or a value
+    beside a word such as ``sha`` or ``version``.  Others stay unlabelled.
     """
     def of(name: str) -> Column:
         return F.col("features")[FEATURES.index(name)]
 
     random = (of("entropy") > 2.8) & (of("dictionary") < 0.5) & (of("digits") < 1)
     no_word = (of("digits") > 0) | (of("kind_changes") > 0.3) | (of("length") >= 16)
+    path = (of("in_path") == 1) & (of("assigned") == 0) & (of("dictionary") >= 0.5)
     return findings.withColumn("label", F.when(
         random & ((of("known_format") == 1) | (of("assigned") == 1) & (of("secret_word") == 1) & no_word), 1.0)
-                               .when((of("digits") == 1) | (of("dictionary") >= 0.7) | (of("other_word") == 1), 0.0)
+                               .when((of("digits") == 1) | (of("dictionary") >= 0.7) | path | (of("other_word") == 1), 0.0)
                                ).where(F.col("label").isNotNull())
 
 
@@ -149,12 +152,13 @@ def judge_findings(findings: DataFrame, forest: RandomForestClassificationModel
 
 def with_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """``docs`` with ``secrets``: the ``start``, ``end`` and ``score`` of each
-    secret in the text, in order; an empty array if there are none."""
-    places = secrets.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "score"))).alias("secrets"))
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    secret in the text, in order; an empty array if there are none.  A column
+    ``secrets`` that ``docs`` has already is replaced."""
+    found = F.array_sort(F.collect_list(F.struct("start", "end", "score")))
+    places = secrets.groupBy(F.col("key").alias("_text_key")).agg(found.alias("_found"))
     none = F.array().cast("array<struct<start: int, end: int, score: double>>")
-    return (keyed.join(places, F.col("_key") == F.col("key"), "left").drop("_key", "key")
-            .withColumn("secrets", F.coalesce("secrets", none)))
+    return (docs.withColumn("_text_key", F.xxhash64("text")).join(places, "_text_key", "left")
+            .withColumn("secrets", F.coalesce("_found", none)).drop("_text_key", "_found"))
 
 
 def without_secrets(text: str = "text", secrets: str = "secrets", mask: str = "[secret]") -> Column:
