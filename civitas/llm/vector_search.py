@@ -78,8 +78,8 @@ def block_matches(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
 
 def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """Meet ``queries``, each with its ``group`` and the ``block`` to visit, with
-    the blocks of ``vectors``, which go to the groups up to ``last_group``."""
-    sent = vectors.withColumn("group", F.explode(F.sequence(F.lit(0), F.col("last_group"))))
+    the blocks of ``vectors``, which go to the groups from ``first_group`` to ``last_group``."""
+    sent = vectors.withColumn("group", F.explode(F.sequence("first_group", "last_group")))
 
     def match(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -142,7 +142,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     hashed = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).cast("int")
     start = stage(_best(_search(
         queries.withColumns({"block": F.lit(first), "least": F.lit(float("-inf")), "group": hashed}),
-        blocked.where(F.col("block") == first).withColumn("last_group", F.lit(groups - 1)), k), k), f"{folder}/first")
+        blocked.where(F.col("block") == first).withColumns({"first_group": F.lit(0), "last_group": F.lit(groups - 1)}), k), k), f"{folder}/first")
     if len(longest) > 1:
         least = start.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("least"))
         # The length a vector must have to matter.  Queries that need alike form a
@@ -155,7 +155,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
         needs = waiting.groupBy("group").agg(F.min("needed").alias("needed")).orderBy("group").collect()
         reach = [(block, max((r["group"] for r in needs if r["needed"] <= length * (1 + 2 * SLACK)), default=-1))
                  for block, length in longest[1:]]
-        useful = spark.createDataFrame([x for x in reach if x[1] >= 0], "block int, last_group int")
+        # Groups are numbered in a row, but not always from 0.
+        useful = spark.createDataFrame([(block, needs[0]["group"], last) for block, last in reach if last >= 0],
+                                       "block int, first_group int, last_group int")
         rest = _search(_visits(waiting, longest[1:]), blocked.join(useful, "block"), k)
         start = _best(start.drop("rank").unionByName(rest), k)
     return start.select("query_id", "rank", "vec_id", "score")
