@@ -8,9 +8,9 @@
   take two folders in turn; a replayed batch rewrites its own, and readers
   take the newest.
 * ``stream_dedup``: pass each distinct line on once, located at its first
-  occurrence.  The state store keeps, per line, the time of the first and the
-  latest micro-batch that brought it; a line is new exactly when both are the
-  same, in whatever order files arrive.
+  occurrence.  The table of lines passed on is also what is remembered: a
+  micro-batch adds the lines that no batch before it has stored, in whatever
+  order files arrive.  So nothing is held in memory from batch to batch.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from civitas.functions.timefmt import day_text
 from civitas.operators.logparse import parse_log_strict
 from civitas.plans.weblog_ingest import ACCESS_LINES, REQUEST_SCHEMA, STRICT_REQUESTS_SQL
 from civitas.session import run_folder
+from civitas.sources.files import stage
 from civitas.sources.tables import stream_table
 
 POSITION = ("log_file", "line_no")
@@ -76,21 +77,28 @@ def stream_dedup(lines: DataFrame, out: str, checkpoint: str, available_now: boo
     """Emit each distinct ``value`` once, with the smallest position it has in
     the micro-batch that first brings it.
 
-    All rows of a micro-batch carry the batch's own time, which a replayed
-    batch keeps, so a repeat in a later batch has an earlier first time.
+    A batch is compared with the batches before it only, so a replayed batch
+    writes the same rows again.  Its lines are stored first: when they are few,
+    Spark then sends them to the table's lines and need not shuffle the table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where("first_batch = last_batch")
-        (fresh.select("value", *[F.col("first")[c].alias(c) for c in POSITION])
-         .write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}"))
-
-    timed = lines.withColumn("batch_time", F.current_timestamp())
-    state = timed.groupBy("value").agg(F.min(F.struct(*POSITION)).alias("first"), F.min("batch_time").alias("first_batch"),
-                                       F.max("batch_time").alias("last_batch"))
-    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+        fresh = batch.groupBy("value").agg(F.min(F.struct(*POSITION)).alias("first")).select("value", "first.*")
+        if batch_id:
+            fresh = stage(fresh, f"{out}/arrived")
+            before = batch.sparkSession.read.parquet(f"{out}/rows").where(F.col("batch") < batch_id)
+            repeated = _with_value_in(before.select("value"), fresh, "left_semi")
+            fresh = _with_value_in(fresh, repeated, "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
 
+def _with_value_in(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on ``value``, NULL equal to NULL."""
+    return rows.alias("r").join(others.alias("o"), F.col("r.value").eqNullSafe(F.col("o.value")), how)
+
+
 def read_deduped(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rows").drop("batch")
 

@@ -125,6 +125,21 @@ def test_dedup_job_resumes_and_keeps_files_that_sort_or_date_earlier(spark, scra
     assert sorted(r.value for r in got.collect()) == ["august", "july", "june"]
 
 
+def test_dedup_remembers_lines_in_its_table_and_repeats_a_batch_alike(spark, scratch_dir):
+    """Memory does not grow with the lines seen, and a batch that was stopped
+    before it was committed gives the same rows when it runs again."""
+    folder = os.path.join(scratch_dir, "job")
+    _write_files(scratch_dir, [(0, [("one", "1.log", 1), (None, "2.log", 1)]), (1, [("one", "0.log", 1)])])
+    S.log_dedup_stream(spark, scratch_dir, folder)
+    _write_files(scratch_dir, [(2, [(None, "0.log", 2), ("two", "4.log", 1), ("two", "3.log", 1)])])
+    want = [("one", "0.log", 1), (None, "2.log", 1), ("two", "3.log", 1)]
+    assert_same_rows(S.log_dedup_stream(spark, scratch_dir, folder), want)
+    for commit in ("1", ".1.crc"):
+        os.remove(os.path.join(folder, "checkpoint", "commits", commit))
+    assert_same_rows(S.log_dedup_stream(spark, scratch_dir, folder), want)
+    assert not os.path.exists(os.path.join(folder, "checkpoint", "state"))
+
+
 def test_ingest_job_resumes_on_its_folder(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "job")
     _one_line_files(scratch_dir, [("a", "x.log", "one", 0)])
