@@ -14,17 +14,17 @@ time line is cut into buckets ``gap`` seconds wide:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.timefmt import epoch_seconds
 
 
-def session_buckets(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, start: str, end: str, count: str) -> DataFrame:
-    """First and last time and number of events for all ``keys`` and bucket ``__b``."""
+def session_buckets(df: DataFrame, keys: list[str], ts: str, gap_seconds: int, start: str, end: str, count: str, *more: Column) -> DataFrame:
+    """First and last time, number of events and ``more`` aggregates for all ``keys`` and bucket ``__b``."""
     bucket = F.floor(epoch_seconds(ts) / F.lit(gap_seconds)).alias("__b")
     return (df.filter(F.col(ts).isNotNull()).groupBy(*keys, bucket)
-            .agg(F.min(ts).alias(start), F.max(ts).alias(end), F.count(F.lit(1)).alias(count)))
+            .agg(F.min(ts).alias(start), F.max(ts).alias(end), F.count(F.lit(1)).alias(count), *more))
 
 
 def number_sessions(buckets: DataFrame, key: str, gap_seconds: int, start: str, end: str) -> DataFrame:
